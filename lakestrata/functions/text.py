@@ -33,7 +33,17 @@ def collapse_spaces(c: Column) -> Column:
     return F.regexp_replace(strip(c), r"\s+", " ")
 
 
-@F.pandas_udf("string")
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition; Spark SQL has no built-in for it, so it runs Arrow-batched."""
+def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
+_nfc_udf = None
+
+
+def nfc(c: Column) -> Column:
+    """Unicode NFC composition; Spark SQL has no built-in for it, so it runs as an
+    Arrow-batched pandas UDF."""
+    global _nfc_udf
+    if _nfc_udf is None:
+        _nfc_udf = F.pandas_udf(_nfc_batch, "string")
+    return _nfc_udf(c)

@@ -185,8 +185,8 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table_name: str, layer: s
     return out.select(*group_by, *CHECK_RESULT_COLUMNS)
 
 
-def normalized_severity(c: Column = F.col("severity")) -> Column:
-    return F.lower(F.trim(c))
+def normalized_severity(c: Column | None = None) -> Column:
+    return F.lower(F.trim(F.col("severity") if c is None else c))
 
 
 def summarize_runs(results: DataFrame) -> DataFrame:

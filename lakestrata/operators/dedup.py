@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last under ``order`` (nulls lowest, NaN highest).
-    Rows equal in every ordering column are interchangeable."""
+    Rows equal in every ordering column are interchangeable; the remaining columns,
+    in table order, break such ties so that every run picks the same row."""
     others = [c for c in df.columns if c not in keys]
+    tiebreak = [c for c in others if c not in order]
     picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_row")))
+              .agg(F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in [*order, *tiebreak]])).alias("_row")))
     return picked.select(*keys, "_row.*").select(*df.columns)
 
 

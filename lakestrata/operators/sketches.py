@@ -33,9 +33,9 @@ def key_bitmap(parent: DataFrame, key: str, log2_bits: int = 24) -> DataFrame:
 
 
 def _bit_is_set(bitmap: Column, bit: Column) -> Column:
-    byte = F.substring(bitmap, (bit / 8).cast("int") + 1, 1)
+    byte = F.substr(bitmap, (bit / 8).cast("int") + F.lit(1), F.lit(1))
     value = F.conv(F.hex(byte), 16, 10).cast("int")
-    return F.shiftright(value, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return F.getbit(value, (bit % 8).cast("int")) == 1
 
 
 def maybe_present(child: DataFrame, child_key: str, bitmap: DataFrame, log2_bits: int = 24,

@@ -76,42 +76,54 @@ class DailyPaths:
         return cls(f"{work}/bronze", f"{work}/dq_history", f"{work}/silver", f"{work}/gold_daily")
 
 
-def run_day(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, day: str | dt.date,
-            paths: DailyPaths) -> bool:
-    """The daily chain for one load day; returns whether the day was promoted.
-
-    Load the day into Bronze (replacing its partition), check it and store the
-    results, upsert its rows into Silver by event id when not blocked, and
-    recompute the Gold daily rows of every event date those rows touch. A rerun of
-    a day finds its partition, run and rows already in place and changes nothing.
+def run_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, days, paths: DailyPaths) -> DataFrame:
+    """The daily chain for a set of load days; returns (day, blocked) per day.
+
+    Load the days into Bronze (replacing exactly their partitions), check each day
+    and store its results, upsert the rows of unblocked days into Silver by event
+    id, and recompute the Gold daily rows of every event date those rows touch.
+    Every stage is keyed (partitions by day, results by run, Silver by event id
+    with an order-free max-merge, Gold by event date), so one call for several days
+    leaves the same tables as one call per day in ascending order, and a rerun of
+    a day finds everything in place and changes nothing.
     """
-    d = bronze.as_date(day)
-    day_rows = landed.where(F.col(DAY) == F.lit(d))
-    bronze.write_bronze(bronze.bronze_from_landed_table(day_rows), paths.bronze, [d])
-    bronze_day = bronze.read_bronze(spark, paths.bronze).where(F.col("ingestion_date") == F.lit(d))
-    checked = bronze_day.withColumnRenamed("ingestion_date", DAY)
-    results = C.run_checks(checked, critical_checks(checked, shoppers), "transactions", "bronze", group_by=[DAY])
+    ds = [bronze.as_date(d) for d in days]
+    day_rows = landed.where(F.col(DAY).isin(ds))
+    bronze.write_bronze(bronze.bronze_from_landed_table(day_rows), paths.bronze, ds)
+    loaded = (bronze.read_bronze(spark, paths.bronze).where(F.col("ingestion_date").isin(ds))
+              .withColumnRenamed("ingestion_date", DAY))
+    results = C.run_checks(loaded, critical_checks(loaded, shoppers), "transactions", "bronze", group_by=[DAY])
+    results = results.cache()
     append_results(spark, results.drop(DAY), paths.history)
-    verdict = blocked_days(results).first()
-    if verdict is None or verdict["blocked"]:
-        log.info("load day %s blocked", d)
-        return False
-    batch = silver.transactions(day_rows)
-    merge.upsert(batch, paths.silver, ["event_id"], silver.LATEST_ORDER)
+    verdicts = blocked_days(results).cache()
+    promoted = verdicts.where(~F.col("blocked")).select(DAY)
+    batch = silver.transactions(day_rows.join(F.broadcast(promoted), DAY, "left_semi")).cache()
     touched = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
-    current = merge.read_current(spark, paths.silver)
-    recomputed = gold.daily_metrics(current.where(F.to_date("event_time").isin(touched)))
-    replace_partitions(recomputed, paths.gold, "event_date")
-    return True
+    if touched:
+        merge.upsert(batch, paths.silver, ["event_id"], silver.LATEST_ORDER)
+        current = merge.read_current(spark, paths.silver)
+        recomputed = gold.daily_metrics(current.where(F.to_date("event_time").isin(touched)))
+        replace_partitions(recomputed, paths.gold, "event_date")
+    batch.unpersist()
+    results.unpersist()
+    log.info("load days %s..%s processed", min(ds) if ds else None, max(ds) if ds else None)
+    return verdicts
+
+
+def run_day(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, day: str | dt.date,
+            paths: DailyPaths) -> bool:
+    """The daily chain for one load day (the load day is the argument); returns
+    whether the day was promoted."""
+    row = run_days(spark, landed, shoppers, [day], paths).first()
+    return bool(row is not None and not row["blocked"])
 
 
 def run_all_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, work: str) -> DataFrame:
-    """Run the daily chain for every load day in ascending order; returns Gold."""
+    """The daily chain over every load day of ``landed``; returns Gold."""
     paths = DailyPaths.under(work)
     # One entry per load day: bounded by the calendar.
     days = [r[0] for r in landed.select(DAY).distinct().orderBy(DAY).collect()]
-    for d in days:
-        run_day(spark, landed, shoppers, d, paths)
+    run_days(spark, landed, shoppers, days, paths)
     if table_schema(spark, paths.gold) is None:
         return gold.daily_metrics(silver.transactions(landed.where(F.lit(False))))
     return read_table(spark, paths.gold).select("event_date", "revenue", "transactions", "shoppers", "avg_amount")

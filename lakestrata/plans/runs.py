@@ -239,16 +239,16 @@ def cdc_apply_shoppers(spark, tables_dir):
 
 
 def cdc_apply_incremental(spark, tables_dir):
-    """Applies the feed one UTC commit day at a time, in ascending order."""
-    work = S.work_path(spark, "shoppers_incremental")
-    path = f"{work}/shoppers"
+    """Applies the feed one UTC commit day at a time, in ascending order, each day
+    merged into the state the previous day left; lineage is cut after every day."""
+    S.checkpoint_root(spark)
     changes = _t(spark, tables_dir, "shopper_changes").withColumn("_day", F.to_date("committed_at"))
-    merge.write_version(CDC.snapshot_as_state(_t(spark, tables_dir, "shoppers")), path)
+    state = CDC.snapshot_as_state(_t(spark, tables_dir, "shoppers"))
     # One entry per commit day: bounded by the calendar, not by the feed's size.
     days = [r[0] for r in changes.select("_day").distinct().orderBy("_day").collect()]
     for day in days:
-        SU.merge_change_batch(changes.where(F.col("_day") == F.lit(day)).drop("_day"), path)
-    return SU.read_shopper_state(spark, path)
+        state = CDC.merge_state(state, changes.where(F.col("_day") == F.lit(day)).drop("_day")).checkpoint()
+    return CDC.live_rows(state)
 
 
 def shopper_history(spark, tables_dir):
