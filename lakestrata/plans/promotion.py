@@ -58,7 +58,7 @@ def promote_all_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame
     promoted = days.where(~F.col("blocked")).select(DAY)
     rows = landed.join(F.broadcast(promoted), DAY, "left_semi")
     out = f"{work}/silver"
-    silver.transactions(rows).withColumn("event_date", F.to_date("event_time")) \
+    silver.transactions(rows).withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date") \
         .write.mode("overwrite").partitionBy("event_date").parquet(out)
     return Promotion(stored.select(*CHECK_RESULT_COLUMNS), days,
                      spark.read.parquet(out).select(*silver.SILVER_COLUMNS))

@@ -206,7 +206,7 @@ def silver_transactions(spark, tables_dir):
     work = S.work_path(spark, "silver")
     landed = _t(spark, tables_dir, "txn_landing")
     silver.rejected_rows(landed).write.mode("overwrite").parquet(f"{work}/quarantine")
-    (silver.transactions(landed).withColumn("event_date", F.to_date("event_time"))
+    (silver.transactions(landed).withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(f"{work}/silver"))
     return spark.read.parquet(f"{work}/silver").select(*silver.SILVER_COLUMNS)
 

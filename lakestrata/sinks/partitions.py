@@ -71,7 +71,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *,
     """
     spark = df.sparkSession
     check_compatible(spark, df, path, fmt)
-    writer = df.write.mode("overwrite").partitionBy(partition_col).format(fmt)
+    # Rebalance on the partition column: adaptive execution packs each partition
+    # into few files and splits an oversized one, instead of every task writing a
+    # small file into every partition.
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).format(fmt)
     if fmt == "parquet":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
