@@ -193,3 +193,33 @@ def referential_integrity_suite(landed: DataFrame, shoppers: DataFrame, stores:
     out = txn.unionByName(ch)
     rate = F.coalesce(F.try_divide(F.col("orphan_rows").cast("double"), F.col("child_rows").cast("double")), F.lit(0.0))
     return out.withColumn("orphan_rate", rate).withColumn("passed", F.col("orphan_rate") <= F.lit(max_rate))
+
+
+def store_volume_anomalies(landed: DataFrame, stores: DataFrame, history_days: int = 28, z_limit: float = 3.0,
+                           min_history: int = 7) -> DataFrame:
+    """Per store and load day: volume and mean amount against that store's own
+    profile over its preceding ``history_days`` load days (mean and sample stddev),
+    flagged when either departs by more than ``z_limit`` deviations.
+
+    The model window runs per store over its per-day summary (one row per store and
+    day), so it is bounded by the calendar, not by the store's transaction count.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    daily = landed.groupBy("store_id", "partition_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(amount).alias("amount_mean"))
+    w = Window.partitionBy("store_id").orderBy("partition_date").rowsBetween(-history_days, -1)
+
+    def z(value: str, prefix: str) -> list:
+        n, mean, sd = F.count(value).over(w), F.avg(value).over(w), F.stddev_samp(value).over(w)
+        zc = F.when((n >= min_history) & F.col(value).isNotNull() & sd.isNotNull() & (sd != 0),
+                    (F.col(value) - mean) / sd)
+        return [mean.alias(f"expected_{prefix}"), sd.alias(f"{prefix}_stddev"), zc.alias(f"{prefix}_z")]
+
+    scored = daily.select("store_id", "partition_date", "rows", "amount_mean",
+                          *z("rows", "rows"), *z("amount_mean", "amount"))
+    flagged = scored.withColumn("anomalous", F.coalesce(F.abs("rows_z") > z_limit, F.lit(False))
+                                | F.coalesce(F.abs("amount_z") > z_limit, F.lit(False)))
+    dim = F.broadcast(stores.select("store_id", "region", "channel"))
+    return flagged.join(dim, "store_id", "left").select(
+        "store_id", "region", "channel", "partition_date", "rows", "expected_rows", "rows_stddev", "rows_z",
+        "amount_mean", "expected_amount", "amount_stddev", "amount_z", "anomalous")

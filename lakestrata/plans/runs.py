@@ -406,3 +406,7 @@ def approx_orphan_rate(spark, tables_dir):
 
 def approx_top_shoppers(spark, tables_dir):
     return approx.top_shoppers(_t(spark, tables_dir, "txn_landing"))
+
+
+def store_volume_anomalies(spark, tables_dir):
+    return landing.store_volume_anomalies(_t(spark, tables_dir, "txn_landing"), _t(spark, tables_dir, "stores"))

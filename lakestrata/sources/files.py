@@ -70,3 +70,11 @@ def relative_source_file(landing_root: str | None) -> Column:
 def load_day_from_path(path: Column) -> Column:
     """The load day a landed file belongs to, from its ``dt=YYYY-MM-DD`` folder."""
     return F.to_date(F.nullif(F.regexp_extract(path, r"dt=(\d{4}-\d{2}-\d{2})", 1), F.lit("")))
+
+
+def read_json_inferred(spark: SparkSession, source_path: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
+    """JSON lines without a given schema: types are inferred from the data and a line
+    that does not parse stays as a row whose text is in ``_corrupt_record``."""
+    return (spark.read.option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record").option("samplingRatio", sampling_ratio)
+            .json(source_path if isinstance(source_path, str) else list(source_path)))
