@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,21 +71,27 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *,
     """
     spark = df.sparkSession
     check_compatible(spark, df, path, fmt)
+    expected = {_partition_value(v) for v in expect} if expect is not None else set()
+    written = Observation("replaced_partitions")
+    sep = "\u0001"
+    rows = df.observe(written, F.concat_ws(sep, F.collect_set(F.col(partition_col).cast("string"))).alias("values")) \
+        if expected else df
     # Rebalance on the partition column: adaptive execution packs each partition
     # into few files and splits an oversized one, instead of every task writing a
     # small file into every partition.
-    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).format(fmt)
+    writer = rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).format(fmt)
     if fmt == "parquet":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
-    if expect is None:
-        return
-    expected = {_partition_value(v) for v in expect}
     if not expected:
         return
-    present = {_partition_value(r[0]) for r in
-               read_table(spark, path, fmt).where(F.col(partition_col).isin(list(expected)))
-               .select(partition_col).distinct().collect()}
+    # The set holds one value per partition written: bounded by the load's days.
+    try:
+        joined = written.get.get("values") or ""
+        present = set(joined.split(sep)) if joined else set()
+    except Exception:
+        # No metrics come back when the write saw no rows at all.
+        present = {_partition_value(r[0]) for r in df.select(partition_col).distinct().collect()}
     empty_shape = spark.createDataFrame([], df.drop(partition_col).schema)
     for value in sorted(expected - present):
         empty_shape.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{partition_col}={value}")
