@@ -19,7 +19,7 @@ from lakestrata.plans import approx, bronze, gold, history, landing, messages, q
 from lakestrata.schemas import CHECK_RESULT_COLUMNS, SHOPPER_STATE_COLUMNS, SILVER_CONTRACT, STREAM_BRONZE_CONTRACT
 from lakestrata.sinks import merge
 from lakestrata.sinks.history import append_results, read_history
-from lakestrata.sinks.partitions import read_table
+from lakestrata.sinks.partitions import read_table, replace_partitions
 from lakestrata.sources.messages import read_messages, stream_messages
 from lakestrata.streaming import dedup as SD
 from lakestrata.streaming import gate as SG
@@ -104,8 +104,11 @@ def duplicate_hash_groups(spark, tables_dir):
 
 
 def orphan_transactions(spark, tables_dir):
-    return landing.orphans(_t(spark, tables_dir, "txn_landing"), _t(spark, tables_dir, "shoppers"),
-                           _t(spark, tables_dir, "shopper_changes"))
+    """Writes the orphan rows to a quarantine table and returns it as written."""
+    out = f"{S.work_path(spark, 'orphans')}/quarantine"
+    landing.orphans(_t(spark, tables_dir, "txn_landing"), _t(spark, tables_dir, "shoppers"),
+                    _t(spark, tables_dir, "shopper_changes")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def referential_integrity_suite(spark, tables_dir):
@@ -189,7 +192,11 @@ def quality_trend(spark, tables_dir):
 # Silver
 
 def silver_filter(spark, tables_dir):
-    return silver.flag_split(_t(spark, tables_dir, "txn_landing"))
+    """Writes the rejected rows, with the flags they failed, to a quarantine table;
+    returns every row with its verdict."""
+    split = silver.flag_split(_t(spark, tables_dir, "txn_landing"))
+    split.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{S.work_path(spark, 'silver_filter')}/quarantine")
+    return split
 
 
 def silver_conform(spark, tables_dir):
@@ -212,7 +219,10 @@ def silver_transactions(spark, tables_dir):
 
 
 def silver_shoppers(spark, tables_dir):
-    return _silver_shoppers(spark, tables_dir)
+    """Writes the Silver shopper table as a new version, replacing the previous state."""
+    path = f"{S.work_path(spark, 'silver_shoppers')}/shoppers"
+    merge.write_version(_silver_shoppers(spark, tables_dir), path)
+    return merge.read_current(spark, path)
 
 
 def gated_promotion(spark, tables_dir):
@@ -256,7 +266,11 @@ def shopper_history(spark, tables_dir):
 
 
 def cdc_feed_validation(spark, tables_dir):
-    return CDC.validate_feed(_t(spark, tables_dir, "shopper_changes"), _t(spark, tables_dir, "shoppers"))
+    """Writes invalid changes to a quarantine table; returns every change's verdict."""
+    verdicts = CDC.validate_feed(_t(spark, tables_dir, "shopper_changes"), _t(spark, tables_dir, "shoppers"))
+    verdicts.where(~F.col("is_valid")).write.mode("overwrite").parquet(
+        f"{S.work_path(spark, 'cdc_validation')}/quarantine")
+    return verdicts
 
 
 def cdc_feed_audit(spark, tables_dir):
@@ -277,7 +291,10 @@ def stream_cdc_upsert(spark, tables_dir):
 # Gold
 
 def gold_daily_metrics(spark, tables_dir):
-    return gold.daily_metrics(_silver(spark, tables_dir))
+    """Writes the Gold daily table, replacing the event dates it recomputes."""
+    path = f"{S.work_path(spark, 'gold_daily')}/gold_daily"
+    replace_partitions(gold.daily_metrics(_silver(spark, tables_dir)), path, "event_date")
+    return read_table(spark, path).select("event_date", "revenue", "transactions", "shoppers", "avg_amount")
 
 
 def gold_store_daily_metrics(spark, tables_dir):
@@ -310,8 +327,13 @@ def gold_dim_shopper(spark, tables_dir):
 
 
 def gold_star_fact(spark, tables_dir):
-    return gold.star_fact(_silver(spark, tables_dir), _silver_shoppers(spark, tables_dir),
+    """Writes the fact table partitioned by date_key and returns it as written."""
+    path = f"{S.work_path(spark, 'gold_fact')}/fact"
+    fact = gold.star_fact(_silver(spark, tables_dir), _silver_shoppers(spark, tables_dir),
                           _t(spark, tables_dir, "stores"), _t(spark, tables_dir, "products"))
+    fact.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
+    return spark.read.parquet(path).select("event_id", "date_key", "shopper_key", "store_key", "product_key",
+                                           "amount", "quantity")
 
 
 # Messages
