@@ -32,6 +32,6 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     identifier = F.xxhash64 if shared.isEmpty() else lambda chunk: F.sha2(chunk, 256)
     recipes = stored(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
                                  F.transform(chunks, lambda chunk: identifier(chunk)).alias("recipe")), "chunk-recipes")
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "recipe-groups")
     return (recipes.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
