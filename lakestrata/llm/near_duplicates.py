@@ -7,16 +7,16 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.llm.overlap_search import linked_groups
 from lakestrata.llm.shingles import mix, shingle_sets
-from lakestrata.llm.steps import block_tables, connected_components, split_blocks, stored
+from lakestrata.llm.steps import block_tables, connected_components, stored
 from lakestrata.session import ship_package
 
 BANDS, ROWS = 64, 5
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 250_000
 SUMMARY = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -61,7 +61,43 @@ def _links(size: int, percent: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def _in_parts(rows: DataFrame, part: str | Column) -> DataFrame:
+    """Texts under the block of the given part of their meeting."""
+    return rows.select(F.xxhash64("meeting", part).alias("block"), "doc_id", "text")
+
+
+def _other_parts(rows: DataFrame) -> DataFrame:
+    """Texts under the blocks of all other parts of their meeting."""
+    return _in_parts(rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("other <> part"), "other")
+
+
+def linked_components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Join documents of one ``meeting`` by their links (``node``, ``component``).
+
+    ``texts`` has ``meeting``, its number of ``parts``, the document's ``part``, ``doc_id`` and ``text``. Each part is
+    searched on its own, together with the meeting's first document. That joins most of a large
+    group of near copies already. Links within what is joined can't change anything any more,
+    so only the documents left outside go to all other parts, to meet every document there.
+    """
+    def search(blocks: DataFrame) -> DataFrame:
+        blocks = blocks.repartition("block").sortWithinPartitions("block", "doc_id")
+        return stored(blocks.mapInArrow(_links(shingle_words, percent), "a long, b long"), "links")
+
+    links = search(_in_parts(texts, "part").union(_other_parts(texts.where("parts > 1 and doc_id = meeting"))))
+    groups = connected_components(links)
+    large = texts.where("parts > 1")
+    joined = (large.select("meeting", "doc_id").join(groups, large.doc_id == groups.node, "left")
+              .select("meeting", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    main = (joined.groupBy("meeting", "component").agg(F.count("*").alias("n"))
+            .groupBy("meeting").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
+    outside = stored(joined.join(main, "meeting").where("component <> main").select("doc_id"), "outside")
+    if outside.isEmpty():
+        return groups
+    more = search(_in_parts(large, "part").union(_other_parts(large.join(outside, "doc_id", "left_semi"))))
+    return connected_components(links.union(more))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Link documents whose sets of word shingles have ``percent`` Jaccard similarity, and label the groups.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. Words are runs
@@ -73,8 +109,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Documents with equal sets are one from the start, so thousands of copies cost one. The others
     meet in blocks: two sets go to a common block if the minima of one of 64 bands of five hash
-    functions agree, which fails for a pair of similarity 0.8 once in 10^11. In each block the
-    T-occurrence search over full shingle sets (``overlap_search``) decides every link exactly.
+    functions agree, which fails for a pair of similarity 0.8 once in 10^11. In each block, of about
+    ``block_shingles``, the T-occurrence search over full shingle sets (``overlap_search``) decides links exactly.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -88,10 +124,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     hub = F.min("doc_id").over(Window.partitionBy("band").orderBy("doc_id"))
     near = postings.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a <> b")
     meeting = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "meeting"})
-    members = split_blocks(meeting.join(firsts, "doc_id"), ["meeting"], "weight", "doc_id", BLOCK_SHINGLES)
-    blocks = (members.select("doc_id", "block").join(docs.where("doc_id is not null"), "doc_id")
-              .repartition("block").sortWithinPartitions("block", "doc_id").select("block", "doc_id", "text"))
-    links = connected_components(blocks.mapInArrow(_links(shingle_words, percent), "a long, b long"))
+    meeting = meeting.join(firsts, "doc_id")
+    parts = meeting.groupBy("meeting").agg(F.ceil(F.sum("weight") / block_shingles).cast("int").alias("parts"))
+    members = (meeting.join(parts, "meeting").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+               .select("meeting", "parts", "part", "doc_id"))
+    texts = stored(members.join(docs.where("doc_id is not null"), "doc_id"), "meeting-texts")
+    links = linked_components(texts, shingle_words, percent)
 
     labels = classes.join(links, classes.first_id == links.node, "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))
