@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,13 +17,14 @@ from lakestrata.llm.steps import numbered, stored
 from lakestrata.session import ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 
 
 class WordEncoder:
     """Token ids of texts, for tokenizers that never let a token span white space.
 
-    Each distinct word is encoded by the tokenizer once and then remembered, as bytes.
+    Each distinct word is encoded by the tokenizer once and then remembered, as bytes. If the
+    tokenizer lower-cases, so does the memory, unless that would spell a special token.
     """
 
     def __init__(self, definition: str):
@@ -29,19 +32,28 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        settings = json.loads(definition)
+        normalizer = settings.get("normalizer") or {}
+        self.lowers = any(step["type"] == "Lowercase" for step in normalizer.get("normalizers", [normalizer]) if step)
+        self.special = [token["content"].encode().lower() for token in settings.get("added_tokens", [])]
         self.known: dict[bytes, bytes] = {}
 
+    def words(self, text: bytes) -> list[bytes]:
+        """The words of a text, split at white space, in the form in which they are remembered."""
+        lower = text.lower() if self.lowers else text
+        return (text if any(token in lower for token in self.special) else lower).split()
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         for start in range(0, len(texts), 500):
-            split = [text.split() for text in texts[start:start + 500]]
+            split = [self.words(text) for text in texts[start:start + 500]]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             new = list(set().union(*split).difference(self.known))
             for at in range(0, len(new), 10_000):
                 words = new[at:at + 10_000]
                 encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
+                self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, encoded))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 
