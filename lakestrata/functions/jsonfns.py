@@ -33,9 +33,16 @@ def value_text(value: Column) -> Column:
 
 
 def decode_payload(value: Column, schema: T.StructType = MESSAGE_PAYLOAD) -> Column:
-    """Struct of the typed payload fields. Unknown fields are ignored, a mistyped field is
-    null, and a null, empty or malformed value gives a struct whose fields are all null."""
-    return F.from_json(value_text(value), schema, {"mode": "PERMISSIVE"})
+    """Struct of the typed payload fields. Unknown fields are ignored, a field of another JSON
+    type than the contract's is null, and so is every field of a value that is quarantined."""
+    typed = F.from_json(value_text(value), schema, {"mode": "PERMISSIVE"})
+    parsed = F.when(decodes_to_object(value), F.try_parse_json(_without_non_finite(value_text(value))))
+    fields = []
+    for field in schema.fields:
+        kind = F.schema_of_variant(F.variant_get(parsed, f"$.{field.name}", "variant"))
+        fits = _kind_ok(kind, FIELD_JSON_KINDS[field.name]) if field.name in FIELD_JSON_KINDS else parsed.isNotNull()
+        fields.append(F.when(fits, typed.getField(field.name)).alias(field.name))
+    return F.struct(*fields)
 
 
 def _corrupt_text(text: Column) -> Column:

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 MILLIS_PER_HOUR = 3_600_000
+# The first and last millisecond of the years 1 to 9999.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def epoch_ms_to_timestamp(c: Column) -> Column:
-    """The instant of an epoch-millisecond value; exact, unlike dividing by 1000 as a double."""
-    return F.timestamp_millis(c)
+    """The instant of an epoch-millisecond value; exact, unlike dividing by 1000 as a double.
+    A value outside the years 1 to 9999, such as a time in nanoseconds, gives null."""
+    return F.when(c.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(c))
 
 
 def positive_epoch_ms_to_timestamp(c: Column) -> Column:
     """Event time only for a positive epoch value, else null."""
-    return F.when(c > 0, F.timestamp_millis(c))
+    return F.when(c > 0, epoch_ms_to_timestamp(c))
 
 
 def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
@@ -45,7 +48,7 @@ def hours_since(c: Column, as_of_micros: int, kind: str = "timestamp") -> Column
     ``kind`` is ``timestamp``, ``date`` or ``epoch_ms``.
     """
     if kind == "epoch_ms":
-        micros = c.cast("long") * F.lit(1000)
+        micros = F.unix_micros(epoch_ms_to_timestamp(c.cast("long")))
     elif kind == "date":
         micros = F.unix_micros(c.cast("timestamp"))
     else:

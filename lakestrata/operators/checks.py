@@ -57,14 +57,14 @@ def schema_compliance(df_schema: T.StructType, contract: T.StructType) -> Check:
     mismatched = sorted(f"{f.name} ({f.dataType.simpleString()} expected, {actual[f.name].simpleString()} found)"
                         for f in contract.fields if f.name in actual and actual[f.name] != f.dataType)
     ok = not missing and not mismatched
-    details = "All columns present"
+    details = "the table has every required column in its required type"
     if not ok:
         parts = []
         if missing:
-            parts.append("Missing columns: " + ", ".join(missing))
+            parts.append("absent: " + ", ".join(missing))
         if mismatched:
-            parts.append("Type mismatches: " + ", ".join(mismatched))
-        details = ". ".join(parts)
+            parts.append("of another type: " + ", ".join(mismatched))
+        details = "; ".join(parts)
     return Check("schema_compliance", "critical", 1.0, {}, lambda m: (None, None, None),
                  static=(ok, 1.0 if ok else 0.0, details))
 
@@ -76,8 +76,8 @@ def null_rate(column: str, max_rate: float, severity: str = "critical") -> Check
         rate = F.try_divide(nulls.cast("double"), rows.cast("double"))
         passed = F.when(rows == 0, F.lit(False)).otherwise(rate <= F.lit(max_rate))
         metric = F.when(rows == 0, F.lit(1.0)).otherwise(F.round(rate, 6))
-        details = F.when(rows == 0, F.lit("Empty table, possible upstream failure")).otherwise(
-            F.format_string("%d/%d nulls (%.3f%%)", nulls, rows, rate * 100))
+        details = F.when(rows == 0, F.lit("no rows to judge; look for a failed load")).otherwise(
+            F.format_string("null in %d of %d rows, %.3f%%", nulls, rows, rate * 100))
         return passed, metric, details
     return Check(f"null_rate:{column}", _severity(severity), float(max_rate),
                  {"rows": lambda: F.count(F.lit(1)), "nulls": lambda: F.count_if(F.col(column).isNull())}, result)
@@ -91,7 +91,7 @@ def referential_integrity(child_key: str, parent: DataFrame, parent_key: str,
         rows, orphans = m["rows"], m["orphans"]
         rate = F.coalesce(F.try_divide(orphans.cast("double"), rows.cast("double")), F.lit(0.0))
         passed = rate <= F.lit(max_rate)
-        details = F.format_string("%d orphan records (%.3f%%)", orphans, rate * 100)
+        details = F.format_string("%d rows point to no parent, %.3f%%", orphans, rate * 100)
         return passed, F.round(rate, 6), details
     return Check(f"referential_integrity:{child_key}→{parent_key}", "critical", float(max_rate),
                  {"rows": lambda: F.count(F.lit(1)), "orphans": None}, result,
@@ -103,7 +103,7 @@ def volume(expected_min: int, expected_max: int) -> Check:
     def result(m):
         rows = m["rows"]
         passed = rows.between(expected_min, expected_max)
-        details = F.format_string(f"Row count %d vs expected [{expected_min}, {expected_max}]", rows)
+        details = F.format_string(f"%d rows, where {expected_min} to {expected_max} are usual", rows)
         return passed, rows.cast("double"), details
     return Check("volume_check", "warning", float(expected_max), {"rows": lambda: F.count(F.lit(1))}, result)
 
@@ -119,8 +119,8 @@ def freshness(column: str, max_hours: float, as_of: str | dt.datetime, kind: str
         age = F.when(newest.isNull(), F.lit(INF)).otherwise(hours)
         passed = age <= F.lit(float(max_hours))
         metric = F.when(newest.isNull(), F.lit(INF)).otherwise(F.round(hours, 2))
-        details = F.when(newest.isNull(), F.lit(f"No event time (SLA: {max_hours}h)")).otherwise(
-            F.format_string(f"Latest event %.1fh ago (SLA: {max_hours}h)", hours))
+        details = F.when(newest.isNull(), F.lit(f"no row has a time; the limit is {max_hours} hours")).otherwise(
+            F.format_string(f"newest time is %.1f hours old; the limit is {max_hours} hours", hours))
         return passed, metric, details
     return Check(f"freshness:{column}", "critical", float(max_hours), {"newest": lambda: F.max(column)}, result)
 

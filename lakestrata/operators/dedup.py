@@ -1,7 +1,7 @@
 """Keeping one row per key.
 
-The latest row per key is a grouped ``max_by`` over a struct of the ordering
-columns rather than a ``row_number`` window: the aggregate combines map-side, so
+The latest row per key is a grouped ``max`` over a struct that starts with the
+ordering columns, so each column is shuffled once, rather than a ``row_number`` window: the aggregate combines map-side, so
 a key holding a large share of all rows is reduced in every task before the
 shuffle instead of landing whole in one task.
 """
@@ -21,12 +21,5 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [c for c in df.columns if c not in keys]
     tiebreak = [c for c in others if c not in order]
     picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in [*order, *tiebreak]])).alias("_row")))
-    return picked.select(*keys, "_row.*").select(*df.columns)
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_row")))
+              .agg(F.max(F.struct(*order, *tiebreak)).alias("_row")))
     return picked.select(*keys, "_row.*").select(*df.columns)

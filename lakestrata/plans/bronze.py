@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,23 @@ def _read_sources(spark: SparkSession, sources: Sequence[tuple[str, str]], schem
     return out
 
 
+def _refuse_stray_files(files: list[str], days: list[dt.date] | None) -> None:
+    """Raise for files that belong to no load day, or to none of ``days``."""
+    wanted = None if days is None else {d.isoformat() for d in days}
+    found = {f: re.search(r"dt=(\d{4}-\d{2}-\d{2})", f) for f in files}
+    stray = sorted(f for f, day in found.items() if day is None or (wanted is not None and day[1] not in wanted))
+    if stray:
+        raise ValueError(f"{len(stray)} landed files are in no folder of a load day of this load, such as {stray[0]}")
+
+
+def observed_rows(observation: Observation) -> int:
+    """The row count that a write observed. A write of no files runs no task and has no metrics: 0 rows."""
+    try:
+        return int(observation.get["rows"])
+    except Py4JJavaError:
+        return 0
+
+
 def ingest_load(spark: SparkSession, sources: Sequence[tuple[str, str]], bronze_path: str,
                 load_date: str | dt.date | None = None, *, days: Iterable[str | dt.date] | None = None,
                 schema: T.StructType = LANDED_TRANSACTION, landing_root: str | Sequence[str] | None = None,
@@ -87,7 +106,8 @@ def ingest_load(spark: SparkSession, sources: Sequence[tuple[str, str]], bronze_
     ``sources`` lists (path, format) pairs read with ``schema`` and that explicit
     format. With ``load_date`` every row belongs to that day; otherwise each file's
     day comes from its ``dt=YYYY-MM-DD`` folder, and ``days`` names the days the
-    load is responsible for (any of them without rows ends up empty).
+    load is responsible for (any of them without rows ends up empty). A file whose
+    folder names no day, or a day outside ``days``, fails the load before it writes.
     """
     expected = [as_date(d) for d in days] if days is not None else None
     if load_date is not None:
@@ -100,15 +120,15 @@ def ingest_load(spark: SparkSession, sources: Sequence[tuple[str, str]], bronze_
                                  ingestion_date=F.lit(None).cast("date"), data_columns=[f.name for f in schema.fields])
             replace_partitions(bronze.where(F.lit(False)), bronze_path, "ingestion_date", expect=expected, fmt=fmt)
         return LoadReport(expected or [], 0, bronze_path)
+    if load_date is None:
+        _refuse_stray_files(raw.inputFiles(), expected)
     day = F.lit(expected[0]) if load_date is not None else load_day_from_path(F.col("_path"))
     obs = Observation("bronze_load")
     counted = raw.observe(obs, F.count(F.lit(1)).alias("rows"))
     bronze = bronze_rows(counted, source_file=F.col("_path"), ingestion_date=day,
                          data_columns=[f.name for f in schema.fields])
-    if expected is not None and load_date is None:
-        bronze = bronze.where(F.col("ingestion_date").isin(expected))
     replace_partitions(bronze, bronze_path, "ingestion_date", expect=expected, fmt=fmt)
-    rows = int(obs.get.get("rows", 0))
+    rows = observed_rows(obs)
     log.info("loaded %d source rows into %s for %s", rows, bronze_path, expected)
     return LoadReport(expected or [], rows, bronze_path)
 

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from lakestrata.functions.flags import FLAG_COLUMNS, HASH_COLUMN, all_flags_pass, row_hash, with_row_flags
 from lakestrata.functions.paths import path_format
-from lakestrata.functions.timefns import MICROS_PER_HOUR
+from lakestrata.functions.timefns import MICROS_PER_HOUR, epoch_ms_to_timestamp, positive_epoch_ms_to_timestamp
 from lakestrata.schemas import LANDED_COLUMNS
 
 HOUR_US = MICROS_PER_HOUR
@@ -55,7 +55,7 @@ def late_arrival_profile(landed: DataFrame) -> DataFrame:
     """Per load day: how late timed events land relative to their event time."""
     timed = F.col("timestamp") > 0
     lag = F.when(timed, _lag_us())
-    event_date = F.to_date(F.timestamp_millis(F.col("timestamp")))
+    event_date = F.to_date(epoch_ms_to_timestamp(F.col("timestamp")))
     return landed.groupBy("partition_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(timed).alias("timed"),
@@ -73,7 +73,7 @@ def load_sla(landed: DataFrame, max_delay_minutes: float = 30.0) -> DataFrame:
     per_file = landed.groupBy("partition_date", "source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("landed_ts").alias("landed_at"),
-        F.max(F.when(F.col("timestamp") > 0, F.timestamp_millis(F.col("timestamp")))).alias("newest_event_time"),
+        F.max(positive_epoch_ms_to_timestamp(F.col("timestamp"))).alias("newest_event_time"),
     )
     delay = (F.unix_micros("landed_at") - F.unix_micros("newest_event_time")) / F.lit(60_000_000.0)
     return per_file.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.functions.jsonfns import conforms_to_contract, decode_payload, quarantine_reason
-from lakestrata.functions.timefns import instant_micros, hours_since
+from lakestrata.functions.timefns import epoch_ms_to_timestamp, hours_since, instant_micros
 from lakestrata.schemas import PAYLOAD_COLUMNS
 
 
@@ -17,7 +17,7 @@ def decode(envelopes: DataFrame) -> DataFrame:
             .select(decode_payload(F.col("value")).alias("_p"), F.col("timestamp").alias("kafka_ts"),
                     "topic", "partition", "offset")
             .select("_p.*", "kafka_ts", "topic", "partition", "offset")
-            .withColumn("event_time", F.timestamp_millis(F.col("timestamp"))))
+            .withColumn("event_time", epoch_ms_to_timestamp(F.col("timestamp"))))
 
 
 def quarantine(envelopes: DataFrame) -> DataFrame:
@@ -27,10 +27,6 @@ def quarantine(envelopes: DataFrame) -> DataFrame:
                             F.col("value").alias("raw_value"), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def decodable(envelopes: DataFrame) -> DataFrame:
-    return envelopes.where(quarantine_reason(F.col("value")).isNull())
-
-
 def conformance_by_topic(envelopes: DataFrame, target: float = 0.999) -> DataFrame:
     return envelopes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -75,7 +71,7 @@ def reconcile(landed: DataFrame, envelopes: DataFrame) -> DataFrame:
 def unified_bronze(batch_bronze: DataFrame, stream_bronze: DataFrame) -> DataFrame:
     """Batch and stream Bronze rows as one table with a source label; nothing is deduplicated."""
     cols = PAYLOAD_COLUMNS
-    b = batch_bronze.select(*cols, F.timestamp_millis(F.col("timestamp")).alias("event_time"), "ingestion_date",
+    b = batch_bronze.select(*cols, epoch_ms_to_timestamp(F.col("timestamp")).alias("event_time"), "ingestion_date",
                             F.lit("batch").alias("source"), F.col("_source_file").alias("ingested_from"))
     s = stream_bronze.select(*cols, "event_time", "ingestion_date", F.lit("stream").alias("source"),
                              F.col("_topic").alias("ingested_from"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.flags import all_flags_pass, failed_flag_names, with_row_flags
 from lakestrata.functions.text import collapse_spaces, nfc, strip, strip_lower, strip_upper
+from lakestrata.functions.timefns import positive_epoch_ms_to_timestamp
 from lakestrata.operators.cdc import apply_changes
 from lakestrata.operators.dedup import latest_per_key
 from lakestrata.schemas import LANDED_COLUMNS
@@ -43,7 +44,7 @@ def conform(landed: DataFrame) -> DataFrame:
     positive epoch value, NaN amounts null, codes normalized, empty text null."""
     return landed.select(
         strip_lower(F.col("event_id")).alias("event_id"),
-        F.when(F.col("timestamp") > 0, F.timestamp_millis(F.col("timestamp"))).alias("event_time"),
+        positive_epoch_ms_to_timestamp(F.col("timestamp")).alias("event_time"),
         F.when(~F.isnan("amount"), F.col("amount")).alias("amount"),
         "customer_id", "store_id", "product_id", "quantity",
         strip_upper(F.col("currency")).alias("currency"),

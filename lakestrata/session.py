@@ -18,7 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent (a local session, as in tests) a private
-    folder is created and registered as the checkpoint directory.
+    folder is created and registered as the checkpoint directory. A cluster without
+    it is refused, as each executor would write its part to a disk of its own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -26,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="lakestrata-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

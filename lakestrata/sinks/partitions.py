@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+FORMATS = ("parquet", "orc", "delta")
+
+
 class SchemaConflictError(ValueError):
     """A load would change the type of a column the table already has."""
 
@@ -68,7 +71,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *,
 
     ``expect`` names partitions this load is responsible for; any of them without
     rows in ``df`` is replaced by an empty partition, so an empty rerun empties it.
+    Formats that can't hold typed columns in such a table are refused.
     """
+    if fmt not in FORMATS:
+        raise ValueError(f"a partitioned table can be {', '.join(FORMATS)}, not {fmt}")
     spark = df.sparkSession
     check_compatible(spark, df, path, fmt)
     expected = {_partition_value(v) for v in expect} if expect is not None else set()
@@ -79,10 +85,8 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *,
     # Rebalance on the partition column: adaptive execution packs each partition
     # into few files and splits an oversized one, instead of every task writing a
     # small file into every partition.
-    writer = rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).format(fmt)
-    if fmt == "parquet":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    (rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).format(fmt)
+     .option("partitionOverwriteMode", "dynamic").save(path))
     if not expected:
         return
     # The set holds one value per partition written: bounded by the load's days.
@@ -93,12 +97,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *,
         # No metrics come back when the write saw no rows at all.
         present = {_partition_value(r[0]) for r in df.select(partition_col).distinct().collect()}
     empty_shape = spark.createDataFrame([], df.drop(partition_col).schema)
+    if fmt == "delta":
+        if missing := ", ".join(f"'{value}'" for value in sorted(expected - present)):
+            df.limit(0).write.mode("overwrite").format(fmt).option("replaceWhere", f"{partition_col} in ({missing})").save(path)
+        return
     for value in sorted(expected - present):
         empty_shape.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{partition_col}={value}")
 
-
-def partition_counts(spark: SparkSession, path: str, partition_col: str, values: Iterable) -> DataFrame:
-    """Rows per partition, for load logs; reads only the partition column."""
-    vals = [_partition_value(v) for v in values]
-    return (read_table(spark, path).where(F.col(partition_col).isin(vals))
-            .groupBy(partition_col).count())

@@ -17,8 +17,9 @@ from lakestrata.functions.paths import format_for_path
 
 # CSV convention of the landing zone: a header line, RFC 4180 quoting (a quote is
 # escaped by doubling it), an unquoted empty field or \N is null, and a quoted
-# empty field is the empty string.
-CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\\N", "mode": "PERMISSIVE"}
+# empty field is the empty string. Columns are read by position, so a header that
+# differs from the schema fails the load instead of swapping columns.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "nullValue": "\\N", "mode": "PERMISSIVE"}
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakestrata.functions.flags import with_row_flags
 from lakestrata.functions.jsonfns import decode_payload
+from lakestrata.functions.timefns import epoch_ms_to_timestamp
 from lakestrata.schemas import PAYLOAD_COLUMNS
 from lakestrata.sources.messages import stream_messages
 
@@ -28,7 +29,7 @@ def decode_stream(messages: DataFrame, keep_position: bool = False) -> DataFrame
     extra = ["topic", "partition", "offset", "value"] if keep_position else ["topic"]
     return (messages.select(decode_payload(F.col("value")).alias("_p"), F.col("timestamp").alias("kafka_ts"), *extra)
             .select("_p.*", "kafka_ts", *extra)
-            .withColumn("event_time", F.timestamp_millis(F.col("timestamp"))))
+            .withColumn("event_time", epoch_ms_to_timestamp(F.col("timestamp"))))
 
 
 def stream_bronze_rows(messages: DataFrame, watermark: str = WATERMARK_DELAY, with_flags: bool = False) -> DataFrame:

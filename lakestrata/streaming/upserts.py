@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakestrata.functions.flags import all_flags_pass, with_row_flags
 from lakestrata.functions.text import strip_lower, strip_upper
+from lakestrata.functions.timefns import epoch_ms_to_timestamp
 from lakestrata.operators.cdc import live_rows, merge_state, snapshot_as_state
 from lakestrata.operators.dedup import latest_per_key
 from lakestrata.sinks import merge
@@ -32,7 +33,7 @@ def conform_messages(decoded: DataFrame) -> DataFrame:
     valid = with_row_flags(decoded).where(all_flags_pass())
     return valid.select(
         strip_lower(F.col("event_id")).alias("event_id"),
-        F.timestamp_millis(F.col("timestamp")).alias("event_time"),
+        epoch_ms_to_timestamp(F.col("timestamp")).alias("event_time"),
         F.when(~F.isnan("amount"), F.col("amount")).alias("amount"),
         "customer_id", "store_id", "product_id", "quantity",
         strip_upper(F.col("currency")).alias("currency"),

@@ -128,3 +128,37 @@ def test_change_feed_rules(spark):
     assert [h["full_name"] for h in hist] == ["C"] and not hist[0]["is_current"]
     valid = {r["change_seq"]: r["reason"] for r in CDC.validate_feed(changes, snapshot).collect()}
     assert valid[30] == "target_missing" and valid[31] is None and valid[5] is None
+
+
+def test_orc_load_keeps_other_days_and_text_formats_are_refused(spark, scratch):
+    path = f"{scratch}/orc"
+    replace_partitions(_day_rows(spark, "2024-01-01", 3), path, "ingestion_date", fmt="orc")
+    replace_partitions(_day_rows(spark, "2024-01-02", 4), path, "ingestion_date", fmt="orc")
+    counts = read_table(spark, path, "orc").groupBy("ingestion_date").count().collect()
+    assert {str(r[0]): r[1] for r in counts} == {"2024-01-01": 3, "2024-01-02": 4}
+    with pytest.raises(ValueError):
+        replace_partitions(_day_rows(spark, "2024-01-03", 1), path, "ingestion_date", fmt="csv")
+
+
+def test_load_refuses_files_outside_its_days_and_swapped_csv_columns(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType.fromDDL(SCHEMA)
+    rows = spark.createDataFrame([("a", 1, 2.5)], SCHEMA)
+    rows.write.json(f"{scratch}/in/undated")
+    rows.write.json(f"{scratch}/in/dt=2024-01-05")
+    for source, days in [("undated", None), ("dt=2024-01-05", ["2024-01-06"])]:
+        with pytest.raises(ValueError):
+            bronze.ingest_load(spark, [(f"{scratch}/in/{source}", "json")], f"{scratch}/out", days=days, schema=schema)
+    rows.select("amount", "event_id", "timestamp").write.option("header", True).csv(f"{scratch}/in/csv")
+    with pytest.raises(Exception, match="header"):
+        read_source(spark, f"{scratch}/in/csv", schema=schema, fmt="csv").collect()
+
+
+def test_empty_rerun_of_a_day_loads_no_rows(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType.fromDDL(SCHEMA)
+    spark.createDataFrame([("a", 1, 2.5)], SCHEMA).write.json(f"{scratch}/full")
+    spark.createDataFrame([], SCHEMA).write.json(f"{scratch}/empty")
+    assert bronze.run_batch_ingestion(spark, f"{scratch}/full", f"{scratch}/t", "2024-01-05", "json", schema).source_rows == 1
+    assert bronze.run_batch_ingestion(spark, f"{scratch}/empty", f"{scratch}/t", "2024-01-05", "json", schema).source_rows == 0
+    assert bronze.read_bronze(spark, f"{scratch}/t").count() == 0
