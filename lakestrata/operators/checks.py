@@ -3,8 +3,8 @@
 A check is declarative: aggregate measures over the table plus a verdict built
 from them. All checks on a table go into a single ``agg`` (one scan), and the
 one-row result is turned into result rows with ``inline``. A referential check
-adds one left join to the distinct parent keys, so every child row is counted
-once. Verdicts use unrounded values; rates are reported to 6 decimals, hours
+adds one left join of the counts per child key to the distinct parent keys, so every
+child row is counted once. Verdicts use unrounded values; rates are reported to 6 decimals, hours
 to 2, and a value equal to its threshold passes.
 """
 
@@ -35,7 +35,7 @@ def _severity(s: str) -> str:
 class Check:
     """One check: measures aggregated over the rows and a result built from them.
 
-    ``measures`` maps a local name to an aggregate expression; ``result`` gets the
+    ``measures`` maps a local name to an aggregate expression, a count or (named ``newest``) a maximum; ``result`` gets the
     aggregated columns by local name and returns (passed, metric_value, details).
     ``parent`` optionally names (child_key, parent DataFrame, parent_key) to join.
     """
@@ -94,7 +94,7 @@ def referential_integrity(child_key: str, parent: DataFrame, parent_key: str,
         details = F.format_string("%d rows point to no parent, %.3f%%", orphans, rate * 100)
         return passed, F.round(rate, 6), details
     return Check(f"referential_integrity:{child_key}→{parent_key}", "critical", float(max_rate),
-                 {"rows": lambda: F.count(F.lit(1)), "orphans": None}, result,
+                 {"rows": lambda: F.count(F.lit(1))}, result,
                  parent=(child_key, parent, parent_key))
 
 
@@ -133,29 +133,26 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table_name: str, layer: s
     With ``group_by`` the checks are evaluated per group (for example per load
     day) and the group columns lead each result row.
     """
-    rows = df
-    aggs: list[Column] = []
-    for i, chk in enumerate(checks):
-        if chk.parent is not None:
-            child_key, parent, parent_key = chk.parent
-            flag = f"_present_{i}"
-            keys = (parent.select(F.col(parent_key).alias(f"_pk_{i}")).where(F.col(f"_pk_{i}").isNotNull())
-                    .distinct().withColumn(flag, F.lit(True)))
-            rows = rows.join(keys, rows[child_key] == keys[f"_pk_{i}"], "left").drop(f"_pk_{i}")
-            chk.measures = dict(chk.measures)
-            chk.measures["orphans"] = (lambda flag=flag: F.count_if(F.col(flag).isNull()))
-        for name, fn in chk.measures.items():
-            aggs.append(fn().alias(f"m{i}_{name}"))
-    if not aggs:
-        aggs.append(F.count(F.lit(1)).alias("_rows"))
-    measured = rows.groupBy(*group_by).agg(*aggs)
+    measures = {f"m{i}_{name}": aggregate for i, chk in enumerate(checks) for name, aggregate in chk.measures.items()}
+    parents = {i: chk.parent for i, chk in enumerate(checks) if chk.parent is not None}
+    # Rows are first reduced to one per child key, so a hot key meets its parent once.
+    measured = df.groupBy(*group_by, *[F.col(child_key).alias(f"_child_{i}") for i, (child_key, _, _) in parents.items()]).agg(
+        F.count(F.lit(1)).alias("_rows"), *[aggregate().alias(name) for name, aggregate in measures.items()])
+    totals = [F.max(name).alias(name) if name.endswith("_newest") else F.coalesce(F.sum(name), F.lit(0)).alias(name)
+              for name in measures]
+    for i, (_, parent, parent_key) in parents.items():
+        keys = parent.select(F.col(parent_key).alias(f"_parent_{i}")).where(F.col(f"_parent_{i}").isNotNull()).distinct()
+        measured = measured.join(keys, F.col(f"_child_{i}") == F.col(f"_parent_{i}"), "left")
+        orphans = F.sum(F.when(F.col(f"_parent_{i}").isNull(), F.col("_rows")))
+        totals.append(F.coalesce(orphans, F.lit(0)).alias(f"m{i}_orphans"))
+    measured = measured.groupBy(*group_by).agg(*(totals or [F.sum("_rows").alias("_rows")]))
 
     structs = []
     for i, chk in enumerate(checks):
         if chk.static is not None:
             passed, metric, details = (F.lit(chk.static[0]), F.lit(chk.static[1]), F.lit(chk.static[2]))
         else:
-            m = {name: F.col(f"m{i}_{name}") for name in chk.measures}
+            m = {name: F.col(f"m{i}_{name}") for name in (*chk.measures, *(["orphans"] if chk.parent else []))}
             passed, metric, details = chk.result(m)
         structs.append(F.struct(
             F.lit(chk.check_name).alias("check_name"),

@@ -1,9 +1,8 @@
 """Clustering a table on several columns (Z-order) while keeping every row.
 
-Each row gets a Z-value: its clustering columns, scaled to 16-bit ranks over the
-table's min and max, with their bits interleaved. Files are cut per partition at
-approximate Z quantiles, so every file covers a narrow range of each column and
-min/max statistics let lookups on any of them skip most files.
+Each clustering column is cut into ranges of about equally many rows, and the bits of the
+range numbers are interleaved into a Z-value. Its leading bits name the file, so a file holds
+whole ranges of each column and min/max statistics let lookups on any of them skip most files.
 """
 
 from __future__ import annotations
@@ -13,48 +12,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 16
+BITS = 6
 
 
-def _scaled(c: Column, lo: Column, hi: Column) -> Column:
-    span = F.greatest(hi - lo, F.lit(1)).cast("double")
-    v = F.floor((c - lo).cast("double") / span * F.lit((1 << BITS) - 1)).cast("long")
-    return F.coalesce(v, F.lit(0).cast("long"))
+def z_value(ranks: Sequence[Column]) -> Column:
+    """Interleave the low ``BITS`` bits of each rank, the first column's bits leading."""
+    out = F.lit(0)
+    for bit in reversed(range(BITS)):
+        for rank in ranks:
+            out = F.shiftleft(out, 1).bitwiseOR(F.shiftright(rank, bit).bitwiseAND(F.lit(1)))
+    return out
 
 
-def z_value(scaled: Sequence[Column]) -> Column:
-    """Interleave the low ``BITS`` bits of each column: bit i of column j goes to
-    position i * len(columns) + j."""
-    n = len(scaled)
-    terms = []
-    for i in range(BITS):
-        for j, c in enumerate(scaled):
-            terms.append(F.shiftleft(F.shiftright(c, i).bitwiseAND(F.lit(1)), i * n + j))
-    out = terms[0]
-    for t in terms[1:]:
-        out = out.bitwiseOR(t)
-    return out
+def _rank(value: Column, bounds: Sequence) -> Column:
+    """How many of the bounds lie below the value."""
+    if not bounds:
+        return F.lit(0)
+    return F.when(value.isNull(), 0).otherwise(F.size(F.filter(F.lit(list(bounds)), lambda bound: bound < value)))
 
 
 def with_z_value(df: DataFrame, columns: Sequence[str], name: str = "_z") -> DataFrame:
-    """Add the Z-value column; the column bounds are one small aggregate row."""
-    bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
-    scaled = [_scaled(F.col(c), F.lit(bounds[f"lo_{c}"] or 0), F.lit(bounds[f"hi_{c}"] or 0)) for c in columns]
-    return df.withColumn(name, z_value(scaled))
+    """Add the Z-value column. Nulls take part as the lowest value."""
+    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    # One row: the bounds between the ranges of each column.
+    bounds = df.agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in columns]).first()
+    return df.withColumn(name, z_value([_rank(F.col(c), bounds[c] or []) for c in columns]))
 
 
 def clustered_layout(df: DataFrame, columns: Sequence[str], partition_col: str, files_per_partition: int) -> DataFrame:
     """Rows arranged so that writing them partitioned by ``partition_col`` yields at most
-    ``files_per_partition`` files per partition, each a narrow Z range."""
-    z = with_z_value(df, columns)
-    qs = [i / files_per_partition for i in range(1, files_per_partition)]
-    splits = z.groupBy(partition_col).agg(F.percentile_approx("_z", qs, 1000).alias("_splits"))
-    # One row per partition value: the split points are as small as the partition list.
-    bucketed = z.join(F.broadcast(splits), partition_col, "left").withColumn(
-        "_file", F.size(F.filter(F.coalesce(F.col("_splits"), F.array()), lambda s: s < F.col("_z"))))
-    laid = (bucketed.repartition(F.col(partition_col), F.col("_file"))
-            .sortWithinPartitions(partition_col, "_file", "_z"))
-    return laid.drop("_splits", "_z", "_file").select(*df.columns)
+    ``files_per_partition`` files per partition (rounded down to a power of two), each a narrow
+    range of every column. A task writes one file for each of its partitions, so no two files of a
+    partition share a task."""
+    file_bits = min(files_per_partition.bit_length() - 1, BITS * len(columns))
+    files = 1 << file_bits
+    groups = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // files)
+    task = F.pmod(F.xxhash64(partition_col), F.lit(groups)) * files + F.shiftright("_z", BITS * len(columns) - file_bits)
+    return (with_z_value(df, columns).repartitionById(groups * files, task.cast("int"))
+            .sortWithinPartitions(partition_col, "_z").select(*df.columns))
 
 
 def rewrite_clustered(df: DataFrame, target_path: str, columns: Sequence[str], partition_col: str,

@@ -27,6 +27,11 @@ def quarantine(envelopes: DataFrame) -> DataFrame:
                             F.col("value").alias("raw_value"), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def decodable(envelopes: DataFrame) -> DataFrame:
+    """Messages that are not quarantined."""
+    return envelopes.where(quarantine_reason(F.col("value")).isNull())
+
+
 def conformance_by_topic(envelopes: DataFrame, target: float = 0.999) -> DataFrame:
     return envelopes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),

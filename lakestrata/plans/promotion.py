@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from lakestrata.operators import checks as C
 from lakestrata.plans import bronze, gold, silver
-from lakestrata.schemas import BRONZE_CONTRACT, CHECK_RESULT_COLUMNS
+from lakestrata.schemas import BRONZE_CONTRACT
 from lakestrata.sinks import merge
-from lakestrata.sinks.history import append_results, read_history
+from lakestrata.sinks.history import append_results
 from lakestrata.sinks.partitions import read_table, replace_partitions, table_schema
 
 log = logging.getLogger(__name__)
@@ -41,29 +41,6 @@ def blocked_days(results: DataFrame) -> DataFrame:
     return results.groupBy(DAY).agg(F.coalesce(F.bool_or(crit_fail), F.lit(False)).alias("blocked"))
 
 
-@dataclass
-class Promotion:
-    results: DataFrame
-    days: DataFrame
-    silver: DataFrame
-
-
-def promote_all_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, work: str) -> Promotion:
-    """Check every load day, store the results, and build Silver from the promoted days."""
-    results = C.run_checks(landed, critical_checks(landed, shoppers), "transactions", "bronze", group_by=[DAY])
-    hist = f"{work}/dq_history"
-    append_results(spark, results.drop(DAY), hist)
-    stored = results.select(DAY, "run_id").distinct().join(read_history(spark, hist), "run_id")
-    days = blocked_days(stored)
-    promoted = days.where(~F.col("blocked")).select(DAY)
-    rows = landed.join(F.broadcast(promoted), DAY, "left_semi")
-    out = f"{work}/silver"
-    silver.transactions(rows).withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date") \
-        .write.mode("overwrite").partitionBy("event_date").parquet(out)
-    return Promotion(stored.select(*CHECK_RESULT_COLUMNS), days,
-                     spark.read.parquet(out).select(*silver.SILVER_COLUMNS))
-
-
 @dataclass
 class DailyPaths:
     bronze: str
@@ -76,15 +53,49 @@ class DailyPaths:
         return cls(f"{work}/bronze", f"{work}/dq_history", f"{work}/silver", f"{work}/gold_daily")
 
 
+def _event_dates(silver_rows: DataFrame) -> set[dt.date]:
+    """Event dates of the rows: as many as the calendar has, not the data."""
+    return {row[0] for row in silver_rows.select(F.to_date("event_time")).distinct().collect()}
+
+
+def promote(spark: SparkSession, checked: DataFrame, landed: DataFrame, shoppers: DataFrame,
+            paths: DailyPaths) -> tuple[DataFrame, set[dt.date]]:
+    """Check each load day, store the results, and upsert the rows of unblocked days into Silver.
+
+    ``checked`` holds the rows to check and ``landed`` the same days as landed. Silver keeps the
+    latest version of each event id, so days may come in any order or again. A blocked day adds
+    nothing until it is promoted after a reload. Returns (day, blocked) per day, and the event
+    dates of all rows that were added, changed or replaced.
+    """
+    # A few rows per load day, needed for the history and for the verdicts.
+    results = C.run_checks(checked, critical_checks(checked, shoppers), "transactions", "bronze", group_by=[DAY]).cache()
+    append_results(spark, results.drop(DAY), paths.history)
+    days = spark.createDataFrame(blocked_days(results).collect(), f"{DAY} date, blocked boolean")
+    results.unpersist()
+    batch = silver.transactions(landed.join(days.where(~F.col("blocked")), DAY, "left_semi")).cache()
+    touched = _event_dates(batch)
+    stored = merge.read_current(spark, paths.silver)
+    if stored is not None:
+        touched |= _event_dates(stored.join(batch.select("event_id"), "event_id", "left_semi"))
+    merge.upsert(batch, paths.silver, ["event_id"], silver.LATEST_ORDER)
+    batch.unpersist()
+    return days, touched
+
+
+def promote_all_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, work: str) -> DataFrame:
+    """Promote every load day whose critical checks pass; returns Silver."""
+    paths = DailyPaths.under(work)
+    promote(spark, landed, landed, shoppers, paths)
+    return merge.read_current(spark, paths.silver).select(*silver.SILVER_COLUMNS)
+
+
 def run_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, days, paths: DailyPaths) -> DataFrame:
     """The daily chain for a set of load days; returns (day, blocked) per day.
 
     Load the days into Bronze (replacing exactly their partitions), check each day
     and store its results, upsert the rows of unblocked days into Silver by event
-    id, and recompute the Gold daily rows of every event date those rows touch.
-    Every stage is keyed (partitions by day, results by run, Silver by event id
-    with an order-free max-merge, Gold by event date), so one call for several days
-    leaves the same tables as one call per day in ascending order, and a rerun of
+    id, and recompute the Gold daily rows of every event date that gained or lost a row.
+    One call for several days leaves the same tables as one call per day, and a rerun of
     a day finds everything in place and changes nothing.
     """
     ds = [bronze.as_date(d) for d in days]
@@ -92,20 +103,15 @@ def run_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, days,
     bronze.write_bronze(bronze.bronze_from_landed_table(day_rows), paths.bronze, ds)
     loaded = (bronze.read_bronze(spark, paths.bronze).where(F.col("ingestion_date").isin(ds))
               .withColumnRenamed("ingestion_date", DAY))
-    results = C.run_checks(loaded, critical_checks(loaded, shoppers), "transactions", "bronze", group_by=[DAY])
-    results = results.cache()
-    append_results(spark, results.drop(DAY), paths.history)
-    verdicts = blocked_days(results).cache()
-    promoted = verdicts.where(~F.col("blocked")).select(DAY)
-    batch = silver.transactions(day_rows.join(F.broadcast(promoted), DAY, "left_semi")).cache()
-    touched = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
+    verdicts, touched = promote(spark, loaded, day_rows, shoppers, paths)
     if touched:
-        merge.upsert(batch, paths.silver, ["event_id"], silver.LATEST_ORDER)
-        current = merge.read_current(spark, paths.silver)
-        recomputed = gold.daily_metrics(current.where(F.to_date("event_time").isin(touched)))
-        replace_partitions(recomputed, paths.gold, "event_date")
-    batch.unpersist()
-    results.unpersist()
+        event_date = F.to_date("event_time")
+        dates = touched - {None}
+        affected = event_date.isin(list(dates))
+        if None in touched:
+            affected = affected | event_date.isNull()
+        recomputed = gold.daily_metrics(merge.read_current(spark, paths.silver).where(affected))
+        replace_partitions(recomputed, paths.gold, "event_date", expect=dates)
     log.info("load days %s..%s processed", min(ds) if ds else None, max(ds) if ds else None)
     return verdicts
 

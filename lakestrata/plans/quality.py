@@ -59,5 +59,10 @@ def run_quality(spark: SparkSession, df: DataFrame, checks: Sequence[C.Check], t
     append_results(spark, results, history_path)
     stored = read_history(spark, history_path).where(F.col("run_id") == run_id).select(*CHECK_RESULT_COLUMNS)
     run = QualityRun(run_id, stored, C.summarize_runs(stored), C.promotion_gate(stored))
-    log.info("quality run %s on %s/%s stored in %s", run_id, table_name, layer, history_path)
+    totals, gate = run.summary.first(), run.gate.first()
+    if totals and gate:
+        log.info("quality run %s on %s/%s: %d checks, %d passed, %d failed (%d critical), pass rate %.3f", run_id, table_name,
+                 layer, totals.total_checks, totals.passed, totals.failed, totals.critical_failures, totals.pass_rate)
+        if gate.blocked:
+            log.warning("promotion of %s/%s is blocked by %s", table_name, layer, ", ".join(gate.failed_critical_checks))
     return run

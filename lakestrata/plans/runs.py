@@ -127,9 +127,11 @@ def backfill_range(spark, tables_dir, start="2024-02-01", end="2024-02-29"):
 
 
 def retention_purge(spark, tables_dir, as_of="2024-04-15", retention_days=90):
+    """Expires old load days of Bronze, writes how many rows each held, and returns the rest."""
     work = S.work_path(spark, "retention")
     path = _bronze_table(spark, tables_dir, work)
-    bronze.purge_expired(spark, path, as_of, retention_days)
+    report = bronze.purge_expired(spark, path, as_of, retention_days)
+    report.write.parquet(f"{work}/expired_days")
     return bronze.read_bronze(spark, path).select(*bronze.BRONZE_COLUMNS)
 
 
@@ -192,11 +194,12 @@ def quality_trend(spark, tables_dir):
 # Silver
 
 def silver_filter(spark, tables_dir):
-    """Writes the rejected rows, with the flags they failed, to a quarantine table;
-    returns every row with its verdict."""
+    """Writes every row with its verdict, valid rows in one partition for Silver and rejected
+    rows with the flags they failed in the other; returns the table as written."""
+    path = f"{S.work_path(spark, 'silver_filter')}/rows"
     split = silver.flag_split(_t(spark, tables_dir, "txn_landing"))
-    split.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{S.work_path(spark, 'silver_filter')}/quarantine")
-    return split
+    split.write.partitionBy("is_valid").parquet(path)
+    return spark.read.schema(split.schema).parquet(path).select(*split.columns)
 
 
 def silver_conform(spark, tables_dir):
@@ -221,7 +224,7 @@ def silver_transactions(spark, tables_dir):
 def silver_shoppers(spark, tables_dir):
     """Writes the Silver shopper table as a new version, replacing the previous state."""
     path = f"{S.work_path(spark, 'silver_shoppers')}/shoppers"
-    merge.write_version(_silver_shoppers(spark, tables_dir), path)
+    merge.write_version(_silver_shoppers(spark, tables_dir), path, ["shopper_id"])
     return merge.read_current(spark, path)
 
 
@@ -229,7 +232,7 @@ def gated_promotion(spark, tables_dir):
     from lakestrata.plans import promotion
     work = S.work_path(spark, "promotion")
     landed = _t(spark, tables_dir, "txn_landing")
-    return promotion.promote_all_days(spark, landed, _t(spark, tables_dir, "shoppers"), work).silver
+    return promotion.promote_all_days(spark, landed, _t(spark, tables_dir, "shoppers"), work)
 
 
 def daily_lakehouse_run(spark, tables_dir):
@@ -244,7 +247,7 @@ def daily_lakehouse_run(spark, tables_dir):
 def cdc_apply_shoppers(spark, tables_dir):
     work = S.work_path(spark, "shoppers")
     state = CDC.apply_changes(_t(spark, tables_dir, "shoppers"), _t(spark, tables_dir, "shopper_changes"))
-    merge.write_version(state, f"{work}/shoppers")
+    merge.write_version(state, f"{work}/shoppers", ["shopper_id"])
     return merge.read_current(spark, f"{work}/shoppers").select(*SHOPPER_STATE_COLUMNS)
 
 
@@ -339,7 +342,13 @@ def gold_star_fact(spark, tables_dir):
 # Messages
 
 def message_quarantine(spark, tables_dir):
-    return messages.quarantine(_envelopes(spark, tables_dir))
+    """Writes undecodable messages to a quarantine table, and the others decoded to Bronze;
+    returns the quarantine as written."""
+    work = S.work_path(spark, "message_quarantine")
+    envelopes = _envelopes(spark, tables_dir)
+    messages.quarantine(envelopes).write.parquet(f"{work}/quarantine")
+    messages.decode(messages.decodable(envelopes)).write.parquet(f"{work}/bronze")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def conformance_by_topic(spark, tables_dir):
@@ -407,7 +416,7 @@ def stream_gated_promotion(spark, tables_dir):
     work = S.work_path(spark, "stream_gate")
     decoded = SI.decode_stream(_message_stream(spark, tables_dir), keep_position=True).drop("value")
     q = SG.start_gated_promotion(decoded, _t(spark, tables_dir, "shoppers"), f"{work}/silver", f"{work}/dq_history",
-                                 f"{work}/checkpoint", available_now=True)
+                                 f"{work}/checkpoint", as_of=AS_OF, available_now=True)
     _await(q)
     return read_history(spark, f"{work}/dq_history").select(*CHECK_RESULT_COLUMNS)
 

@@ -1,59 +1,106 @@
 """Upserts by key on plain Parquet tables.
 
-Parquet has no MERGE, so an upsert rewrites a new version of the table: the
-latest row per key under a total order wins among stored and incoming rows.
-Versions live in numbered folders below the table path and a reader always
-takes the highest committed one, so a failed upsert leaves the previous
-version readable and a replayed batch yields the same table.
+Parquet has no MERGE, so a table's rows are spread over hash buckets of their key. An
+upsert rewrites only the buckets that its rows fall into, in a folder of its own, and then
+records in one small JSON row which folder holds each bucket. Until that row is written
+readers see the previous state, so a failed upsert changes nothing, and a replayed one
+yields the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakestrata.operators.dedup import latest_per_key
 
+BUCKETS = 64
+_BUCKET = "_bucket"
 _LOG = "_versions"
+_STATE = "version long, columns string, buckets int, places array<struct<bucket: int, version: long>>"
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version, from the table's commit log (a tiny JSON table)."""
+def _state(spark: SparkSession, path: str) -> Row | None:
+    """The last recorded state of the table: where each of its buckets lies."""
     try:
-        row = spark.read.schema("version long").json(f"{path.rstrip('/')}/{_LOG}").agg(F.max("version")).first()
+        return (spark.read.schema(_STATE).json(f"{path.rstrip('/')}/{_LOG}")
+                .agg(F.max_by(F.struct("*"), "version").alias("last")).first()["last"])
     except AnalysisException:
         return None
-    return None if row is None else row[0]
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    state = _state(spark, path)
+    return state and state.version
+
+
+def _read(spark: SparkSession, path: str, state: Row, only: set[int] | None = None) -> DataFrame:
+    columns = T.StructType.fromJson(json.loads(state.columns))
+    folders = [f"{path.rstrip('/')}/v={place.version}/{_BUCKET}={place.bucket}"
+               for place in state.places if only is None or place.bucket in only]
+    return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    v = current_version(spark, path)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={v}")
+    """The table's rows, or None when nothing was ever written to it."""
+    state = _state(spark, path)
+    return state and _read(spark, path, state)
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
-def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as the next version of the table, then record it in the commit log."""
+def _write(df: DataFrame, path: str, keys: Sequence[str], buckets: int, previous: Row | None, keep: bool) -> int:
+    """Write the buckets present in ``df`` and record them; ``keep`` leaves the other buckets in the table."""
     spark = df.sparkSession
-    v = (current_version(spark, path) or 0) + 1
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/v={v}")
-    spark.createDataFrame([(v,)], "version long").coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/{_LOG}")
-    return v
-
-
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], *,
-           partition_by: Sequence[str] = ()) -> int:
-    """Merge ``batch`` into the table at ``path``: per key the row that is last under
-    ``order`` (stored or incoming) survives. Returns the new version number."""
+    version = (previous.version if previous else 0) + 1
+    folder = f"{path.rstrip('/')}/v={version}"
+    _bucketed(df, keys, buckets).hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
+    # One number per bucket.
+    written = [row[0] for row in spark.read.schema(f"{_BUCKET} int").parquet(folder).distinct().collect()]
+    places = {place.bucket: place.version for place in previous.places} if previous and keep else {}
+    places |= dict.fromkeys(written, version)
+    (spark.createDataFrame([(version, df.schema.json(), buckets, sorted(places.items()))], _STATE)
+     .coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/{_LOG}"))
+    return version
+
+
+def write_version(df: DataFrame, path: str, keys: Sequence[str], buckets: int = BUCKETS) -> int:
+    """Replace all rows of the table by ``df``; returns the new version number."""
+    return _write(df, path, keys, buckets, _state(df.sparkSession, path), keep=False)
+
+
+def merge_rows(batch: DataFrame, path: str, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame],
+               buckets: int = BUCKETS) -> int:
+    """Merge ``batch`` into the table at ``path`` and return the new version number.
+
+    ``reduce`` turns rows with repeated keys into one row per key. It is applied to the batch, and
+    again to the result together with the stored rows of the same buckets, so it must not matter in
+    which groups it meets the rows. ``buckets`` counts only when the table is created.
+    """
     spark = batch.sparkSession
-    stored = read_current(spark, path)
-    rows = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
-    merged = latest_per_key(rows, keys, order)
-    return write_version(merged.select(*batch.columns), path, partition_by)
+    state = _state(spark, path)
+    incoming = reduce(batch)
+    if state is None:
+        return _write(incoming, path, keys, buckets, None, keep=False)
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = {row[0] for row in _bucketed(incoming, keys, state.buckets).select(_BUCKET).distinct().collect()}
+        if not touched:
+            return state.version
+        merged = reduce(_read(spark, path, state, touched).unionByName(incoming))
+        return _write(merged, path, keys, state.buckets, state, keep=True)
+    finally:
+        incoming.unpersist()
+
+
+def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = BUCKETS) -> int:
+    """Merge ``batch`` into the table: per key the row that is last under ``order``, stored or incoming, stays."""
+    return merge_rows(batch, path, keys, lambda rows: latest_per_key(rows, keys, order), buckets)

@@ -9,6 +9,8 @@ writes are keyed by the batch id, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,14 +22,15 @@ from lakestrata.streaming.upserts import conform_messages
 
 
 def gate_batch(batch: DataFrame, batch_id: int, shoppers: DataFrame, silver_path: str, history_path: str,
-               query_name: str, as_of: str) -> bool:
+               query_name: str, as_of: str | None = None) -> bool:
+    """Check one micro-batch, its age as of ``as_of`` or now, and write it when nothing critical fails."""
     spark = batch.sparkSession
     run_id = f"{query_name}-{batch_id}"
     checks = [
         C.schema_compliance(batch.schema, STREAM_BRONZE_CONTRACT),
         C.null_rate("event_id", 0.0001),
         C.referential_integrity("customer_id", shoppers, "shopper_id", 0.0005),
-        C.freshness("event_time", 24.0, as_of),
+        C.freshness("event_time", 24.0, as_of or dt.datetime.now(dt.timezone.utc)),
     ]
     results = C.run_checks(batch, checks, "transactions_stream", "silver_gate", run_id=run_id)
     append_results(spark, results, history_path)
@@ -41,7 +44,7 @@ def gate_batch(batch: DataFrame, batch_id: int, shoppers: DataFrame, silver_path
 
 def start_gated_promotion(decoded: DataFrame, shoppers: DataFrame, silver_path: str, history_path: str,
                           checkpoint_path: str, query_name: str = "stream_gate",
-                          as_of: str = "2024-04-01T00:00:00Z", available_now: bool = False) -> StreamingQuery:
+                          as_of: str | None = None, available_now: bool = False) -> StreamingQuery:
     writer = (decoded.writeStream.option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda b, i: gate_batch(b, i, shoppers, silver_path, history_path, query_name, as_of)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

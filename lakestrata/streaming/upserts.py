@@ -1,6 +1,6 @@
 """Streams merged into current-state tables at every micro-batch.
 
-Each micro-batch is merged by key into a versioned Parquet table (see
+Each micro-batch is merged by key into a bucketed Parquet table (see
 :mod:`lakestrata.sinks.merge`); merges keep the latest row per key under a total
 order, so replaying a batch or splitting the stream differently gives the same
 table, and the checkpoint lets a restart resume where it stopped.
@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakestrata.functions.flags import all_flags_pass, with_row_flags
 from lakestrata.functions.text import strip_lower, strip_upper
 from lakestrata.functions.timefns import epoch_ms_to_timestamp
-from lakestrata.operators.cdc import live_rows, merge_state, snapshot_as_state
-from lakestrata.operators.dedup import latest_per_key
+from lakestrata.operators.cdc import changes_as_state, distinct_changes, latest_state, live_rows, snapshot_as_state
 from lakestrata.sinks import merge
 
 STREAM_SILVER_COLUMNS = ["event_id", "event_time", "amount", "customer_id", "store_id", "product_id", "quantity",
@@ -44,8 +43,7 @@ def conform_messages(decoded: DataFrame) -> DataFrame:
 
 
 def merge_silver_batch(batch: DataFrame, silver_path: str) -> None:
-    latest = latest_per_key(conform_messages(batch), ["event_id"], MESSAGE_ORDER)
-    merge.upsert(latest, silver_path, ["event_id"], MESSAGE_ORDER)
+    merge.upsert(conform_messages(batch), silver_path, ["event_id"], MESSAGE_ORDER)
 
 
 def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -63,13 +61,11 @@ def start_silver_upsert(decoded: DataFrame, silver_path: str, checkpoint_path: s
 def seed_shopper_state(snapshot: DataFrame, state_path: str) -> None:
     """Start the shopper state table from the snapshot, once."""
     if merge.current_version(snapshot.sparkSession, state_path) is None:
-        merge.write_version(snapshot_as_state(snapshot), state_path)
+        merge.write_version(snapshot_as_state(snapshot), state_path, ["shopper_id"])
 
 
 def merge_change_batch(batch: DataFrame, state_path: str) -> None:
-    spark = batch.sparkSession
-    state = merge.read_current(spark, state_path)
-    merge.write_version(merge_state(state, batch), state_path)
+    merge.merge_rows(changes_as_state(distinct_changes(batch)), state_path, ["shopper_id"], latest_state)
 
 
 def read_shopper_state(spark: SparkSession, state_path: str) -> DataFrame:

@@ -53,13 +53,20 @@ def test_clustered_rewrite_keeps_rows_and_bounds_files(spark, data_dir, scratch)
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
     day_dirs = [d for d in glob.glob(f"{target}/ingestion_date=*") if os.path.isdir(d)]
     assert day_dirs
-    widths = []
     for d in day_dirs:
-        files = glob.glob(f"{d}/*.parquet")
-        assert 1 <= len(files) <= 8
-        for f in files:
-            t = pq.read_table(f, columns=["store_id"]).column(0).to_pylist()
-            vals = [v for v in t if v is not None]
-            if vals:
-                widths.append(max(vals) - min(vals))
-    assert widths
+        assert 1 <= len(glob.glob(f"{d}/*.parquet")) <= 8
+
+
+def test_lookups_on_clustered_columns_open_few_files(spark, scratch):
+    # Made-up sales: every tenth row belongs to customer 7, the others spread over many.
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 10 == 0, 7).otherwise(F.pmod(F.xxhash64("id"), F.lit(3000))).alias("customer_id"),
+        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(200)).alias("store_id"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 3).cast("int")).alias("day"))
+    rewrite_clustered(rows, scratch, ["customer_id", "store_id"], "day", 8)
+    for d in glob.glob(f"{scratch}/day=*"):
+        files = [pq.read_table(f, partitioning=None).to_pydict() for f in glob.glob(f"{d}/*.parquet")]
+        assert len(files) == 8
+        for column, most in (("customer_id", 2), ("store_id", 4)):
+            spans = [(min(f[column]), max(f[column])) for f in files]
+            assert max(sum(low <= v <= high for low, high in spans) for f in files for v in f[column]) <= most

@@ -100,6 +100,27 @@ def test_upsert_replay_changes_nothing(spark, scratch):
     assert {r["k"]: r["v"] for r in once} == {"k1": "z", "k2": "y"}
 
 
+def test_upsert_leaves_other_buckets_alone(spark, scratch):
+    path = f"{scratch}/t"
+    merge.upsert(spark.range(1000).selectExpr("id AS k", "1 AS seq", "'old' AS v"), path, ["k"], ["seq"], buckets=16)
+    before = set(merge.read_current(spark, path).inputFiles())
+    change = spark.createDataFrame([(5, 2, "new")], "k long, seq int, v string")
+    merge.upsert(change, path, ["k"], ["seq"])
+    now = merge.read_current(spark, path)
+    assert len(before - set(now.inputFiles())) == 1
+    assert now.count() == 1000 and [r.k for r in now.where("v = 'new'").collect()] == [5]
+
+
+def test_empty_table_can_be_written_and_grown(spark, scratch):
+    path = f"{scratch}/t"
+    rows = spark.createDataFrame([(1, 1)], "k long, seq int")
+    merge.upsert(rows.where("false"), path, ["k"], ["seq"])
+    assert merge.read_current(spark, path).count() == 0
+    merge.upsert(rows, path, ["k"], ["seq"])
+    merge.upsert(rows.where("false"), path, ["k"], ["seq"])
+    assert merge.read_current(spark, path).count() == 1
+
+
 def test_change_feed_rules(spark):
     snapshot = spark.createDataFrame(
         [(1, "A", "a@x", "DE", "regular", True, dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1))],
