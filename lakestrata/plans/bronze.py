@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from lakestrata.functions.flags import FLAG_COLUMNS, HASH_COLUMN, with_row_flags
 from lakestrata.schemas import LANDED_COLUMNS, LANDED_TRANSACTION
-from lakestrata.sinks.partitions import read_table, replace_partitions
+from lakestrata.sinks.partitions import purge_before, read_table, replace_partitions
 from lakestrata.sources.files import load_day_from_path, read_source, relative_source_file
 
 log = logging.getLogger(__name__)
@@ -180,13 +180,4 @@ def retention_split(bronze: DataFrame, as_of: str | dt.date, retention_days: int
 def purge_expired(spark: SparkSession, bronze_path: str, as_of: str | dt.date, retention_days: int = 90) -> DataFrame:
     """Empty the expired load days of a Bronze table; returns one row per expired day
     with its row count (the report of what expired)."""
-    bronze = read_bronze(spark, bronze_path)
-    _, expired = retention_split(bronze, as_of, retention_days)
-    # One row per expired load day: bounded by the number of days, not by the data.
-    report_rows = expired.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("rows")).collect()
-    days = [r["ingestion_date"] for r in report_rows]
-    if days:
-        empty = spark.createDataFrame([], bronze.schema)
-        replace_partitions(empty, bronze_path, "ingestion_date", expect=days)
-    log.info("expired %d rows in %d load days", sum(r["rows"] for r in report_rows), len(days))
-    return spark.createDataFrame(report_rows, "ingestion_date date, rows long")
+    return purge_before(spark, bronze_path, "ingestion_date", retention_cutoff(as_of, retention_days))

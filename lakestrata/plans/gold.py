@@ -1,9 +1,8 @@
 """Gold: business aggregates and the star schema over Silver transactions.
 
 Money is summed exactly: each amount is rounded to cents as a decimal before
-summing, so totals never carry binary floating-point error. The store and
-product dimensions have a fixed, small size and are broadcast; the shopper
-dimension grows with the data and is joined by the planner's own choice.
+summing, so totals never carry binary floating-point error. Stores are few and are
+broadcast; products and shoppers grow with the data and are joined by the planner's own choice.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakestrata.functions.keys import UNKNOWN_KEY, date_key, surrogate_key
+from lakestrata.functions.text import strip
 
 CENTS = "decimal(12,2)"
 
@@ -67,6 +67,24 @@ def shopper_lifetime(silver: DataFrame) -> DataFrame:
     )
 
 
+def segment_revenue_as_of(silver: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly revenue by the segment that each shopper had when they bought.
+
+    ``versions`` is the history of shoppers with validity intervals. Purchases by unknown shoppers, or
+    outside all versions of theirs, have the segment null.
+    """
+    sales = silver.select("event_id", "event_time", "amount", "customer_id")
+    valid = versions.select("shopper_id", "version", "valid_from", "valid_to", F.lower(strip(F.col("segment"))).alias("segment"))
+    at_purchase = ((F.col("customer_id") == F.col("shopper_id")) & (F.col("valid_from") <= F.col("event_time"))
+                   & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("event_time"))))
+    dated = (sales.join(valid, at_purchase, "left").groupBy(*sales.columns)
+             .agg(F.max(F.struct("version", "segment"))["segment"].alias("segment")))
+    return dated.groupBy(F.to_date(F.trunc("event_time", "month")).alias("month"), "segment").agg(
+        F.sum(cents(F.col("amount"))).alias("revenue"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("customer_id").alias("shoppers"))
+
+
 def top_products_daily(silver: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest net revenue per day (ties: smaller id first).
     The ranking window runs over per-day product totals, bounded by the catalogue."""
@@ -85,7 +103,7 @@ def category_region_revenue(silver: DataFrame, stores: DataFrame, products: Data
     (month, region) and per month; ``level`` tells subtotals from null groups."""
     enriched = (silver
                 .join(F.broadcast(stores.select("store_id", "region")), "store_id", "left")
-                .join(F.broadcast(products.select("product_id", "category")), "product_id", "left")
+                .join(products.select("product_id", "category"), "product_id", "left")
                 .select(F.trunc("event_time", "month").alias("month"), "region", "category", "amount"))
     rolled = enriched.rollup("month", "region", "category").agg(
         F.sum(cents(F.col("amount"))).cast("decimal(22,2)").alias("revenue"),
@@ -138,6 +156,6 @@ def star_fact(silver: DataFrame, silver_shoppers: DataFrame, stores: DataFrame,
     f = silver.select("event_id", "event_time", "customer_id", "store_id", "product_id", "amount", "quantity")
     f = _key_lookup(f, silver_shoppers, "customer_id", "shopper_id", "shopper_key", broadcast=False)
     f = _key_lookup(f, stores, "store_id", "store_id", "store_key", broadcast=True)
-    f = _key_lookup(f, products, "product_id", "product_id", "product_key", broadcast=True)
+    f = _key_lookup(f, products, "product_id", "product_id", "product_key", broadcast=False)
     return f.select("event_id", date_key(F.col("event_time")).alias("date_key"), "shopper_key", "store_key",
                     "product_key", cents(F.col("amount")).alias("amount"), "quantity")

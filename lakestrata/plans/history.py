@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakestrata.operators.checks import promotion_gate, summarize_runs
+from lakestrata.operators.checks import normalized_severity, promotion_gate, summarize_runs
 
 
 def distinct_results(history: DataFrame) -> DataFrame:
@@ -44,3 +44,22 @@ def trend(history: DataFrame) -> DataFrame:
             .withColumn("pass_rate_change", F.col("pass_rate") - F.col("prev_pass_rate"))
             .select("run_date", "table_name", "layer", "checks", "passed", "pass_rate", "prev_pass_rate",
                     "pass_rate_change"))
+
+
+def incidents(history: DataFrame) -> DataFrame:
+    """Unbroken series of failures of each check, from the first failure to the pass that ends it.
+
+    The window runs over one check's results, of which each run adds one.
+    """
+    check = ["table_name", "layer", "check_name"]
+    in_order = Window.partitionBy(*check).orderBy("_at", "run_id", "passed")
+    failed = F.col("passed") == F.lit(False)
+    opens = failed & ~F.coalesce(F.lag(failed).over(in_order), F.lit(False))
+    numbered = (distinct_results(history).withColumn("_at", run_ts_utc(F.col("run_ts")))
+                .withColumn("_opens", opens.cast("int")).withColumn("incident", F.sum("_opens").over(in_order).cast("int")))
+    return numbered.where(F.col("incident") > 0).groupBy(*check, "incident").agg(
+        F.min(F.when(failed, F.col("_at"))).alias("opened_at"),
+        F.max(F.when(failed, F.col("_at"))).alias("last_failed_at"),
+        F.min(F.when(F.col("passed"), F.col("_at"))).alias("closed_at"),
+        F.count_if(failed).alias("failures"),
+        F.bool_or(failed & (normalized_severity() == "critical")).alias("critical"))

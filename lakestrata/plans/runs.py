@@ -19,7 +19,7 @@ from lakestrata.plans import approx, bronze, gold, history, landing, messages, q
 from lakestrata.schemas import CHECK_RESULT_COLUMNS, SHOPPER_STATE_COLUMNS, SILVER_CONTRACT, STREAM_BRONZE_CONTRACT
 from lakestrata.sinks import merge
 from lakestrata.sinks.history import append_results, read_history
-from lakestrata.sinks.partitions import read_table, replace_partitions
+from lakestrata.sinks.partitions import purge_before, read_table, replace_partitions
 from lakestrata.sources.messages import read_messages, stream_messages
 from lakestrata.streaming import dedup as SD
 from lakestrata.streaming import gate as SG
@@ -191,8 +191,16 @@ def quality_trend(spark, tables_dir):
     return history.trend(_t(spark, tables_dir, "dq_history"))
 
 
+def quality_incidents(spark, tables_dir):
+    return history.incidents(_t(spark, tables_dir, "dq_history"))
+
+
 # Silver
 
+def silver_quarantine_profile(spark, tables_dir):
+    return silver.quarantine_profile(_t(spark, tables_dir, "txn_landing"))
+
+
 def silver_filter(spark, tables_dir):
     """Writes every row with its verdict, valid rows in one partition for Silver and rejected
     rows with the flags they failed in the other; returns the table as written."""
@@ -216,11 +224,24 @@ def silver_transactions(spark, tables_dir):
     work = S.work_path(spark, "silver")
     landed = _t(spark, tables_dir, "txn_landing")
     silver.rejected_rows(landed).write.mode("overwrite").parquet(f"{work}/quarantine")
-    (silver.transactions(landed).withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date")
-     .write.mode("overwrite").partitionBy("event_date").parquet(f"{work}/silver"))
+    _write_silver(landed, f"{work}/silver")
     return spark.read.parquet(f"{work}/silver").select(*silver.SILVER_COLUMNS)
 
 
+def _write_silver(landed: DataFrame, path: str) -> None:
+    (silver.transactions(landed).withColumn("event_date", F.to_date("event_time")).hint("rebalance", "event_date")
+     .write.mode("overwrite").partitionBy("event_date").parquet(path))
+
+
+def silver_retention_purge(spark, tables_dir, oldest_day="2024-02-15"):
+    """Expires the event dates of Silver before ``oldest_day``, writes how many rows each held, and
+    returns the rest. Gold tables are not touched, so they keep the metrics of expired dates."""
+    work = S.work_path(spark, "silver_retention")
+    _write_silver(_t(spark, tables_dir, "txn_landing"), f"{work}/silver")
+    purge_before(spark, f"{work}/silver", "event_date", dt.date.fromisoformat(oldest_day)).write.parquet(f"{work}/expired_days")
+    return read_table(spark, f"{work}/silver").select(*silver.SILVER_COLUMNS)
+
+
 def silver_shoppers(spark, tables_dir):
     """Writes the Silver shopper table as a new version, replacing the previous state."""
     path = f"{S.work_path(spark, 'silver_shoppers')}/shoppers"
@@ -308,6 +329,14 @@ def gold_shopper_lifetime(spark, tables_dir):
     return gold.shopper_lifetime(_silver(spark, tables_dir))
 
 
+def gold_segment_revenue_as_of(spark, tables_dir):
+    """Writes the Gold table and returns it as written."""
+    path = f"{S.work_path(spark, 'gold_segments')}/segment_revenue"
+    versions = CDC.version_history(_t(spark, tables_dir, "shoppers"), _t(spark, tables_dir, "shopper_changes"))
+    gold.segment_revenue_as_of(_silver(spark, tables_dir), versions).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def gold_top_products_daily(spark, tables_dir):
     return gold.top_products_daily(_silver(spark, tables_dir))
 

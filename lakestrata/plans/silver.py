@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakestrata.functions.flags import all_flags_pass, failed_flag_names, with_row_flags
 from lakestrata.functions.text import collapse_spaces, nfc, strip, strip_lower, strip_upper
@@ -39,6 +40,15 @@ def rejected_rows(landed: DataFrame) -> DataFrame:
     return flag_split(landed).where(~F.col("is_valid"))
 
 
+def quarantine_profile(landed: DataFrame) -> DataFrame:
+    """Per load day and combination of failed flags: rejected rows, their files, and their share of the day."""
+    counts = flag_split(landed).groupBy("partition_date", F.concat_ws(",", "failed_flags").alias("failed_flags")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"))
+    # At most eight combinations per day reach the window.
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("partition_date"))
+    return counts.withColumn("day_share", share).where(F.col("failed_flags") != "")
+
+
 def conform(landed: DataFrame) -> DataFrame:
     """Cast to the Silver contract: ids trimmed and lower-cased, event time from a
     positive epoch value, NaN amounts null, codes normalized, empty text null."""

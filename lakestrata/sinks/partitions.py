@@ -5,15 +5,17 @@ dynamic mode: only the partitions present in the new rows are replaced and every
 other partition is left as it was. A partition whose rerun has no rows is
 overwritten with an empty file, so it reads back empty.
 
-New columns are accepted (older partitions read them as null when the table is
-read with schema merging); a column whose type changed is refused before any
-file is written.
+New columns are accepted (older partitions read them as null); a column whose type
+changed is refused before any file is written. The schema is recorded beside the table,
+so neither a write nor a read has to look into every file for it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,14 +24,24 @@ from pyspark.sql import types as T
 
 
 FORMATS = ("parquet", "orc", "delta")
+_SCHEMA = "_schema"
 
 
 class SchemaConflictError(ValueError):
     """A load would change the type of a column the table already has."""
 
 
+def _recorded_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema that earlier loads recorded beside the table. Columns are only ever added, so the longest is the latest."""
+    try:
+        last = spark.read.schema("fields int, columns string").json(f"{path.rstrip('/')}/{_SCHEMA}").agg(F.max_by("columns", "fields")).first()[0]
+    except AnalysisException:
+        return None
+    return T.StructType.fromJson(json.loads(last)) if last else None
+
+
 def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """Schema of an existing table (all files merged), or None when there is none yet."""
+    """Schema of an existing table, or None when there is none yet."""
     try:
         return read_table(spark, path, fmt).schema
     except AnalysisException:
@@ -37,10 +49,12 @@ def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Stru
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by these sinks; Parquet files of older schemas are merged."""
+    """Read a table written by these sinks. Columns that older files lack are null. Only a table
+    without a recorded schema has the schemas of all its files merged."""
     reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
+    if fmt != "delta":
+        recorded = _recorded_schema(spark, path)
+        reader = reader.schema(recorded) if recorded else reader.option("mergeSchema", "true")
     return reader.load(path)
 
 
@@ -52,13 +66,17 @@ def type_conflicts(existing: T.StructType, incoming: T.StructType) -> list[tuple
 
 
 def check_compatible(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    existing = table_schema(spark, path, fmt)
-    if existing is None:
-        return
+    """Refuse changed column types; record the schema when ``df`` brings new columns."""
+    existing = table_schema(spark, path, fmt) or T.StructType()
     conflicts = type_conflicts(existing, df.schema)
     if conflicts:
         desc = ", ".join(f"{n}: {a} -> {b}" for n, a, b in conflicts)
         raise SchemaConflictError(f"refused: column types changed ({desc})")
+    added = [field for field in df.schema.fields if field.name not in existing.names]
+    if added and fmt != "delta":
+        columns = T.StructType(existing.fields + added)
+        (spark.createDataFrame([(len(columns), columns.json())], "fields int, columns string")
+         .coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/{_SCHEMA}"))
 
 
 def _partition_value(v) -> str:
@@ -101,6 +119,16 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, *,
         if missing := ", ".join(f"'{value}'" for value in sorted(expected - present)):
             df.limit(0).write.mode("overwrite").format(fmt).option("replaceWhere", f"{partition_col} in ({missing})").save(path)
         return
-    for value in sorted(expected - present):
-        empty_shape.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{partition_col}={value}")
-
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda value: empty_shape.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{partition_col}={value}"),
+                      sorted(expected - present)))
+
+
+def purge_before(spark: SparkSession, path: str, partition_col: str, cutoff: dt.date) -> DataFrame:
+    """Empty all partitions of days before ``cutoff``; returns each such day with the rows it held."""
+    stored = read_table(spark, path)
+    # One row per expired day: bounded by the calendar, not by the data.
+    expired = stored.where(F.col(partition_col) < F.lit(cutoff)).groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows")).collect()
+    if expired:
+        replace_partitions(stored.where(F.lit(False)), path, partition_col, expect=[row[0] for row in expired])
+    return spark.createDataFrame(expired, f"{partition_col} date, rows long")
