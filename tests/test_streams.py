@@ -66,7 +66,7 @@ def test_ingest_keeps_every_message_and_restart_adds_none(spark, scratch):
 def test_stream_dedup_and_windows_drop_late_rows(spark, scratch):
     log = f"{scratch}/log"
     _write_log(spark, log)
-    decoded = SI.decode_stream(stream_messages(spark, log, max_files_per_batch=1))
+    decoded = SI.decode_stream(stream_messages(spark, log, max_files_per_batch=1), keep_position=True)
     q = SD.start_dedup(decoded, f"{scratch}/dedup", f"{scratch}/chk1", available_now=True)
     q.awaitTermination()
     ids = sorted(r["event_id"] for r in spark.read.parquet(f"{scratch}/dedup").collect())
