@@ -68,18 +68,4 @@ SHOPPER_ATTRIBUTES = ["full_name", "email", "country_code", "segment", "is_activ
 SHOPPER_STATE_COLUMNS = ["shopper_id", "full_name", "email", "country_code", "segment", "is_active",
                          "signup_ts", "updated_at", "last_change_seq"]
 
-SHOPPER_CHANGE = T.StructType([
-    T.StructField("change_seq", T.LongType()),
-    T.StructField("shopper_id", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("after", T.StructType([
-        T.StructField("full_name", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("country_code", T.StringType()),
-        T.StructField("segment", T.StringType()),
-        T.StructField("is_active", T.BooleanType()),
-    ])),
-])
-
 SEVERITIES = ("critical", "warning", "info")
