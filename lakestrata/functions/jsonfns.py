@@ -72,6 +72,13 @@ def _without_non_finite(text: Column) -> Column:
     return F.regexp_replace(text, r"(:\s*)[-+]?(NaN|Infinity)(\s*[,}])", "$10.5$3")
 
 
+def field_text(value: Column, name: str) -> Column:
+    """A payload field that holds a JSON string, without spaces around it; null for any other type."""
+    parsed = F.try_parse_json(_without_non_finite(value_text(value)))
+    is_text = F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant")) == F.lit("STRING")
+    return F.when(is_text, F.trim(F.variant_get(parsed, f"$.{name}", "string")))
+
+
 def quarantine_reason(value: Column) -> Column:
     """Why a message cannot be decoded, or null when it decodes to a JSON object."""
     return (F.when(value.isNull(), F.lit("null_value"))

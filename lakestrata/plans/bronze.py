@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,8 @@ from lakestrata.sources.files import load_day_from_path, read_source, relative_s
 log = logging.getLogger(__name__)
 
 LINEAGE_COLUMNS = ("_ingestion_ts", "_source_file", "ingestion_date")
+LOAD_LOG = ("load_kind string, load_start date, load_end date, ingestion_date date, source_rows long, days_replaced long, "
+            "day_rows long")
 BRONZE_COLUMNS = [*LANDED_COLUMNS, *FLAG_COLUMNS, HASH_COLUMN, *LINEAGE_COLUMNS]
 
 
@@ -166,6 +169,40 @@ def backfill(spark: SparkSession, landed: DataFrame, bronze_path: str, start: st
     return days
 
 
+def reported_load(spark: SparkSession, landed: DataFrame, bronze_path: str, kind: str,
+                  start: str | dt.date, end: str | dt.date) -> list[tuple]:
+    """Reload the load days ``start``..``end`` and return one entry of the load log (``LOAD_LOG``) per day.
+
+    An entry has the rows that the whole load read and those that Bronze holds for the day
+    afterwards. A day without source rows is emptied and reported with 0 rows.
+    """
+    days = days_between(start, end)
+    read = Observation("reported_load")
+    rows = landed.where(F.col("partition_date").between(F.lit(days[0]), F.lit(days[-1]))).observe(read, F.count(F.lit(1)).alias("rows"))
+    write_bronze(bronze_from_landed_table(rows), bronze_path, days)
+    # One count per day of the load.
+    held = dict(read_bronze(spark, bronze_path).where(F.col("ingestion_date").between(F.lit(days[0]), F.lit(days[-1])))
+                .groupBy("ingestion_date").count().collect())
+    return [(kind, days[0], days[-1], day, observed_rows(read), len(days), held.get(day, 0)) for day in days]
+
+
+def load_each_day(spark: SparkSession, landed: DataFrame, bronze_path: str, log_path: str, days: Sequence[dt.date]) -> None:
+    """Load every one of ``days`` on its own and append the loads to the load log.
+
+    A load touches no other day, so eight run at a time. The first one goes alone, as it creates the table.
+    """
+    def load(day: dt.date) -> list[tuple]:
+        return reported_load(spark, landed, bronze_path, "daily", day, day)
+
+    with ThreadPoolExecutor(8) as pool:
+        entries = [entry for load_entries in [*map(load, days[:1]), *pool.map(load, days[1:])] for entry in load_entries]
+    append_load_log(spark, entries, log_path)
+
+
+def append_load_log(spark: SparkSession, entries: list[tuple], log_path: str) -> None:
+    spark.createDataFrame(entries, LOAD_LOG).coalesce(1).write.mode("append").parquet(log_path)
+
+
 def retention_cutoff(as_of: str | dt.date, retention_days: int) -> dt.date:
     return as_date(as_of) - dt.timedelta(days=retention_days)
 

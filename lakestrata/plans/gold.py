@@ -100,15 +100,15 @@ def top_products_daily(silver: DataFrame, k: int = 5) -> DataFrame:
 
 def category_region_revenue(silver: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue by store region and product category with subtotals per
-    (month, region) and per month; ``level`` tells subtotals from null groups."""
-    enriched = (silver
-                .join(F.broadcast(stores.select("store_id", "region")), "store_id", "left")
-                .join(products.select("product_id", "category"), "product_id", "left")
-                .select(F.trunc("event_time", "month").alias("month"), "region", "category", "amount"))
-    rolled = enriched.rollup("month", "region", "category").agg(
-        F.sum(cents(F.col("amount"))).cast("decimal(22,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.grouping_id().alias("_gid"))
+    (month, region) and per month; ``level`` tells subtotals from null groups. Transactions are
+    summed per store and product first, so that joins and subtotals only meet those sums."""
+    sold = silver.groupBy(F.trunc("event_time", "month").alias("month"), "store_id", "product_id").agg(
+        F.sum(cents(F.col("amount"))).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+    sums = [F.sum("revenue").cast("decimal(22,2)").alias("revenue"), F.sum("transactions").alias("transactions")]
+    groups = (sold.join(F.broadcast(stores.select("store_id", "region")), "store_id", "left")
+              .join(products.select("product_id", "category"), "product_id", "left")
+              .groupBy("month", "region", "category").agg(*sums))
+    rolled = groups.rollup("month", "region", "category").agg(*sums, F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "month_region_category").when(F.col("_gid") == 1, "month_region")
              .when(F.col("_gid") == 3, "month"))
     return (rolled.withColumn("level", level).where(F.col("level").isNotNull())

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.functions.jsonfns import conforms_to_contract, decode_payload, quarantine_reason
+from lakestrata.functions.jsonfns import conforms_to_contract, decode_payload, field_text, quarantine_reason
 from lakestrata.functions.timefns import epoch_ms_to_timestamp, hours_since, instant_micros
 from lakestrata.schemas import PAYLOAD_COLUMNS
 
+UTC_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z\z"
+PLAIN_NUMBER = r"^-?\d+(\.\d+)?\z"
+
 
 def decode(envelopes: DataFrame) -> DataFrame:
     """Typed transaction fields of each message with its broker time (``kafka_ts``)
@@ -32,6 +35,24 @@ def decodable(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(quarantine_reason(F.col("value")).isNull())
 
 
+def repaired(envelopes: DataFrame) -> DataFrame:
+    """Messages whose event time or amount came as text and can be read, decoded with those fields repaired.
+
+    A time must be UTC (``2024-01-31T08:00:00Z``, up to milliseconds) and an amount a plain decimal
+    number; any other text stays null. ``repaired_fields`` names what was repaired.
+    """
+    time, amount = field_text(F.col("value"), "timestamp"), field_text(F.col("value"), "amount")
+    readable = decodable(envelopes).select(
+        decode_payload(F.col("value")).alias("_p"), "topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"),
+        F.when(time.rlike(UTC_TIME), F.unix_millis(F.try_to_timestamp(time))).alias("_timestamp"),
+        F.when(amount.rlike(PLAIN_NUMBER), amount.cast("double")).alias("_amount"))
+    fixed = {name: F.coalesce(f"_{name}", f"_p.{name}") for name in ("timestamp", "amount")}
+    names = F.array_compact(F.array(*(F.when(F.col(f"_{name}").isNotNull(), F.lit(name)) for name in fixed)))
+    return (readable.where("_timestamp is not null or _amount is not null")
+            .select("topic", "partition", "offset", "kafka_ts",
+                    *(fixed.get(name, F.col(f"_p.{name}")).alias(name) for name in PAYLOAD_COLUMNS), names.alias("repaired_fields")))
+
+
 def conformance_by_topic(envelopes: DataFrame, target: float = 0.999) -> DataFrame:
     return envelopes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -15,7 +15,7 @@ from lakestrata import session as S
 from lakestrata.operators import cdc as CDC
 from lakestrata.operators import checks as C
 from lakestrata.operators.zorder import rewrite_clustered
-from lakestrata.plans import approx, bronze, gold, history, landing, messages, quality, silver
+from lakestrata.plans import approx, bronze, gold, history, landing, messages, quality, silver, unified
 from lakestrata.schemas import CHECK_RESULT_COLUMNS, SHOPPER_STATE_COLUMNS, SILVER_CONTRACT, STREAM_BRONZE_CONTRACT
 from lakestrata.sinks import merge
 from lakestrata.sinks.history import append_results, read_history
@@ -126,6 +126,17 @@ def backfill_range(spark, tables_dir, start="2024-02-01", end="2024-02-29"):
     return bronze.read_bronze(spark, path).select(*bronze.BRONZE_COLUMNS)
 
 
+def bronze_load_report(spark, tables_dir, start="2024-02-01", end="2024-02-29"):
+    """Loads every landed day on its own, then reloads ``start``..``end`` at once; returns the load log."""
+    work = S.work_path(spark, "load_report")
+    landed = _t(spark, tables_dir, "txn_landing")
+    # One entry per load day: bounded by the calendar.
+    days = [r[0] for r in landed.select("partition_date").distinct().orderBy("partition_date").collect()]
+    bronze.load_each_day(spark, landed, f"{work}/bronze", f"{work}/load_log", days)
+    bronze.append_load_log(spark, bronze.reported_load(spark, landed, f"{work}/bronze", "backfill", start, end), f"{work}/load_log")
+    return spark.read.schema(bronze.LOAD_LOG).parquet(f"{work}/load_log")
+
+
 def retention_purge(spark, tables_dir, as_of="2024-04-15", retention_days=90):
     """Expires old load days of Bronze, writes how many rows each held, and returns the rest."""
     work = S.work_path(spark, "retention")
@@ -427,11 +438,40 @@ def stream_freshness_monitor(spark, tables_dir):
     return spark.read.parquet(f"{work}/monitor")
 
 
-def stream_silver_upsert(spark, tables_dir):
-    work = S.work_path(spark, "stream_silver")
+def _stream_silver(spark, tables_dir, work) -> str:
+    """Build Silver from the message stream and return its path."""
     decoded = SI.decode_stream(_message_stream(spark, tables_dir), keep_position=True)
-    _await(SU.start_silver_upsert(decoded, f"{work}/silver", f"{work}/checkpoint", available_now=True))
-    return SU.read_stream_silver(spark, f"{work}/silver")
+    _await(SU.start_silver_upsert(decoded, f"{work}/silver", f"{work}/checkpoint_silver", available_now=True))
+    return f"{work}/silver"
+
+
+def stream_silver_upsert(spark, tables_dir):
+    return SU.read_stream_silver(spark, _stream_silver(spark, tables_dir, S.work_path(spark, "stream_silver")))
+
+
+def message_repair_replay(spark, tables_dir):
+    """Repairs messages whose time or amount is text, replays them into the stream's Silver table and
+    returns them."""
+    work = S.work_path(spark, "repair")
+    path = _stream_silver(spark, tables_dir, work)
+    messages.repaired(_envelopes(spark, tables_dir)).write.parquet(f"{work}/repaired")
+    repaired = spark.read.parquet(f"{work}/repaired")
+    SU.merge_silver_batch(repaired, path)
+    return repaired
+
+
+def unified_lakehouse_run(spark, tables_dir):
+    """Loads both Bronze tables, merges files and messages into one Silver table, writes its Gold daily
+    metrics and returns the Silver table."""
+    work = S.work_path(spark, "unified_run")
+    _bronze_table(spark, tables_dir, work)
+    _stream_bronze(spark, tables_dir, work)
+    path = f"{work}/silver_unified"
+    unified.upsert_from_files(_silver(spark, tables_dir), path)
+    unified.upsert_from_messages(SU.read_stream_silver(spark, _stream_silver(spark, tables_dir, work)), path)
+    rows = unified.read_unified(spark, path)
+    replace_partitions(gold.daily_metrics(rows), f"{work}/gold_daily", "event_date")
+    return rows
 
 
 def stream_dedup_within_watermark(spark, tables_dir):

@@ -1,8 +1,9 @@
 """Event-time window metrics per topic, dropping events behind the watermark.
 
 ``start_windowed_metrics`` is the streaming job: Spark advances the watermark
-between micro-batches and emits each window in append mode once the watermark
-passes its end.
+between micro-batches, and each micro-batch writes the windows that it changed.
+``read_windowed_metrics`` gives every window as last written, so those still open
+when the stream ends are there too.
 
 ``windowed_metrics_in_order`` computes the same metrics over a finite log of
 messages with the watermark taken per message: the largest event time among all
@@ -15,11 +16,13 @@ inside a bucket is a window over that bucket only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
+from lakestrata.operators.dedup import latest_per_key
+
 WINDOW = "1 hour"
 DELAY = "2 hours"
 DELAY_US = 2 * 3_600_000_000
@@ -39,10 +42,21 @@ def windowed_stream(decoded: DataFrame, window: str = WINDOW, delay: str = DELAY
 
 def start_windowed_metrics(decoded: DataFrame, target_path: str, checkpoint_path: str, *,
                            window: str = WINDOW, delay: str = DELAY, available_now: bool = False) -> StreamingQuery:
-    writer = (windowed_stream(decoded, window, delay).writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint_path))
+    """Keep the windows' metrics current at ``target_path``. A micro-batch has a folder of its own, which a
+    replay after a restart overwrites, so no window is lost or counted twice."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/batch={batch_id}")
+
+    writer = (windowed_stream(decoded, window, delay).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_path).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(target_path)
+    return writer.start()
+
+
+def read_windowed_metrics(spark: SparkSession, target_path: str) -> DataFrame:
+    """One row per window and topic, as the last micro-batch that changed it left it."""
+    written = spark.read.parquet(target_path)
+    return latest_per_key(written, ["window_start", "topic"], ["batch"]).drop("batch")
 
 
 def keep_within_watermark(decoded: DataFrame, delay_us: int = DELAY_US, bucket: str = "minute") -> DataFrame:

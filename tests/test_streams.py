@@ -74,8 +74,8 @@ def test_stream_dedup_and_windows_drop_late_rows(spark, scratch):
     q = SW.start_windowed_metrics(SI.decode_stream(stream_messages(spark, log, max_files_per_batch=1)),
                                   f"{scratch}/win", f"{scratch}/chk2", available_now=True)
     q.awaitTermination()
-    hours = sorted(r["window_start"].hour for r in spark.read.parquet(f"{scratch}/win").collect())
-    assert 1 not in hours and 10 in hours
+    windows = {r["window_start"].hour: r["transactions"] for r in SW.read_windowed_metrics(spark, f"{scratch}/win").collect()}
+    assert windows == {10: 1, 12: 1, 20: 3, 21: 1}  # the last ones are open still
 
 
 def test_windows_in_order_use_watermark_per_message(spark, scratch):
