@@ -15,13 +15,11 @@ NOTICES = {
     ],
     "Apache-2.0": [
         ["Licensed under the Apache License, Version 2.0."],
-        ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+        ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     ],
     "GPL-3.0": [
         ["This work is licensed under the GNU General Public License, version 3."],
-        ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."],
+        ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     ],
     "GPL-2.0": [
         ["This work is licensed under the GNU General Public License, version 2."],
@@ -40,20 +38,27 @@ NOTICES = {
 def sentences(text: Column) -> Column:
     """Normalized sentences of a text: lower case, with one blank for whatever is not a letter or digit.
 
-    A sentence ends at a blank line, or at a period, colon, exclamation or question mark before white
-    space. One that spans lines comes as a whole, since notices are often wrapped, and then line by
-    line, since the line before a notice may lack a final mark.
+    A sentence ends at a period, colon, semicolon, exclamation or question mark before white space, and at a
+    line without letters and digits, be it blank or only the mark of a comment. A copyright line with
+    a year ends one too, as notices often follow it without a mark. Line breaks inside a sentence stay.
     """
-    marked = F.regexp_replace(F.lower(text), r"[.:!?]+(?=\s|$)|\n\s*\n", "\u0001")
-    lines = F.regexp_replace(F.translate(marked, "\n", "\u0002"), r"[^\p{L}\p{N}\u0001\u0002]+", " ")
-    whole = F.transform(F.split(lines, "\u0001"), lambda s: F.when(
-        F.contains(s, F.lit("\u0002")), F.concat(F.array(F.translate(s, "\u0002", " ")), F.split(s, "\u0002"))).otherwise(F.array(s)))
-    return F.transform(F.flatten(whole), lambda s: F.trim(F.regexp_replace(s, " +", " ")))
+    owned = F.regexp_replace(F.lower(text), r"(?:copyright|\(c\)|©)[^\n]{0,200}?[12]\d{3}[^\n.:;!?]{0,200}+(?=\n)", "$0\u0001")
+    marked = F.regexp_replace(owned, r"[.:;!?]++(?=\s|$)|\n[^\p{L}\p{N}\n]*+(?=\n)", "\u0001")
+    lines = F.regexp_replace(F.regexp_replace(marked, r"[^\p{L}\p{N}\n\u0001]+", " "), " ?\n ?", "\n")
+    return F.filter(F.transform(F.split(lines, "\u0001"), lambda s: F.btrim(s, F.lit(" \n"))), lambda s: s != "")
 
 
-def plain(sentence: str) -> str:
-    """A known sentence in the form that ``sentences`` gives it."""
-    return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
+def known_sentences(text: Column, known: list[str]) -> Column:
+    """The sentences of a text that are ``known``, in order.
+
+    One that spans lines counts as a whole, since notices are often wrapped. If it isn't known, each
+    of its lines is looked at, since the line before a notice may lack a final mark.
+    """
+    def found(sentence: Column) -> Column:
+        whole = F.translate(sentence, "\n", " ")
+        return F.when(whole.isin(known), F.array(whole)).otherwise(F.filter(F.split(sentence, "\n"), lambda line: line.isin(known)))
+
+    return F.flatten(F.transform(sentences(text), found))
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[list[str]]] = NOTICES) -> DataFrame:
@@ -63,16 +68,18 @@ def license_notices(docs: DataFrame, notices: dict[str, list[list[str]]] = NOTIC
     ``doc_id``, ``licenses`` (sorted names, none twice), ``n_sentences`` (licence sentences recognized) and
     ``has_license``. A null or empty text has none.
 
-    Each known sentence has a number. A text becomes the sequence of the numbers it contains, and a
+    Notices are split into sentences as texts are, and each known sentence has a number. A text becomes the sequence of the numbers it contains, and a
     notice is found where its own sequence appears in it without a gap.
     """
-    known = sorted({plain(s) for rules in notices.values() for rule in rules for s in rule})
+    rules = [(name, "\n\n".join(rule)) for name, texts in sorted(notices.items()) for rule in texts]
+    split = docs.sparkSession.range(1).select(F.array(*(sentences(F.lit(text)) for _, text in rules))).first()[0]
+    known = sorted({s for rule in split for s in rule})
     number = {s: str(k) for k, s in enumerate(known)}
     numbers = F.create_map(*(F.lit(x) for pair in number.items() for x in pair))
-    found = F.filter(sentences(F.coalesce("text", F.lit(""))), lambda s: s.isin(known))
+    found = known_sentences(F.coalesce("text", F.lit("")), known)
     sequence = F.concat(F.lit(" "), F.array_join(F.transform("found", lambda s: F.element_at(numbers, s)), " "), F.lit(" "))
-    hits = [F.when(F.contains(F.col("sequence"), F.lit(f" {' '.join(number[plain(s)] for s in rule)} ")), F.lit(name))
-            for name, rules in sorted(notices.items()) for rule in rules]
+    hits = [F.when(F.contains(F.col("sequence"), F.lit(f" {' '.join(number[s] for s in rule)} ")), F.lit(name))
+            for (name, _), rule in zip(rules, split)]
     return (docs.select("doc_id", found.alias("found")).select("doc_id", F.size("found").alias("n_sentences"), sequence.alias("sequence"))
             .select("doc_id", F.array_distinct(F.array_compact(F.array(*hits))).alias("licenses"), "n_sentences")
             .withColumn("has_license", F.size("licenses") > 0))

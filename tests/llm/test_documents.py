@@ -156,3 +156,48 @@ def test_licenses_need_their_sentences_in_order(spark):
              f"Intro. {rights.replace(' copy, ', ' copy,' + chr(10))} {notice}", "the MIT License is short", None, ""]
     found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in found] == [["MIT"], ["MIT"], [], ["MIT"], [], [], []]
+
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+def in_layouts(notice):
+    """A notice below a made-up copyright line: as plain text, without a blank line, and as comments."""
+    text = f"Copyright (C) 2021 Some Body\n\n{notice}\n"
+    return [text, text.replace("\n\n", "\n", 1), "".join(f"# {line}".rstrip() + "\n" for line in text.splitlines()),
+            "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.splitlines()) + " */\nint x;", text.replace("\n", "\r\n")]
+
+
+def test_official_notices_are_found_in_every_layout(spark):
+    wanted = [(text, [name]) for name, notice in (("Apache-2.0", APACHE), ("GPL-3.0", GPL), ("MIT", MIT)) for text in in_layouts(notice)]
+    rows = [(i, text) for i, (text, _) in enumerate(wanted)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [names for _, names in wanted]
