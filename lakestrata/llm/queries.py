@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestrata.llm import (exact_duplicates, language, licenses, mixing, near_duplicates, packing, sharding, token_counts,
-                            url_filter, vector_duplicates)
+from lakestrata.llm import (exact_duplicates, language, licenses, mixing, near_duplicates, packing, sharding, token_alignment,
+                            token_counts, url_filter, vector_duplicates)
 from lakestrata.session import table
 
 
@@ -64,3 +64,8 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every web page by its URL."""
     return url_filter.url_verdicts(table(spark, tables_dir, "pages"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers over every document."""
+    return token_alignment.alignment_measures(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
