@@ -1,15 +1,19 @@
-"""Decoding broker message values and judging whether they are JSON objects of the right shape."""
+"""Decoding broker message values and judging whether they are JSON objects of the right shape.
+
+Each value is parsed once, as the first element of an array whose second element is an empty object. Only
+a text that is exactly one object leaves the array with two elements: whatever follows the object, cuts it short or closes
+the array early changes that. Fields are parsed as variants, which keep their JSON type; of a repeated field the last one counts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakestrata.schemas import MESSAGE_PAYLOAD
 
-CORRUPT = "_corrupt_record"
-
 # JSON type each payload field must carry when present and not null.
 FIELD_JSON_KINDS = {
     "event_id": "string",
@@ -25,6 +29,7 @@ FIELD_JSON_KINDS = {
 }
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_FIELDS = f"array<struct<{', '.join(f'{name}: variant' for name in FIELD_JSON_KINDS)}>>"
 
 
 def value_text(value: Column) -> Column:
@@ -32,51 +37,56 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_payload(value: Column, schema: T.StructType = MESSAGE_PAYLOAD) -> Column:
-    """Struct of the typed payload fields. Unknown fields are ignored, a field of another JSON
-    type than the contract's is null, and so is every field of a value that is quarantined."""
-    typed = F.from_json(value_text(value), schema, {"mode": "PERMISSIVE"})
-    parsed = F.when(decodes_to_object(value), F.try_parse_json(_without_non_finite(value_text(value))))
-    fields = []
-    for field in schema.fields:
-        kind = F.schema_of_variant(F.variant_get(parsed, f"$.{field.name}", "variant"))
-        fits = _kind_ok(kind, FIELD_JSON_KINDS[field.name]) if field.name in FIELD_JSON_KINDS else parsed.isNotNull()
-        fields.append(F.when(fits, typed.getField(field.name)).alias(field.name))
-    return F.struct(*fields)
+def _from_parsed(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of the contract's fields as variants, which are null when the value isn't exactly one JSON object in UTF-8.
 
+    The fields are bound to a lambda's variable, or Spark would parse the value again wherever they are used.
+    """
+    text = value_text(value)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _FIELDS, {"allowSingleQuotes": "false"})
+    checked = F.transform(F.array(F.when(F.is_valid_utf8(text), elements)), lambda e: F.when(F.size(e) == 2, F.get(e, F.lit(0))))
+    return F.get(F.transform(checked, result), F.lit(0))
 
-def _corrupt_text(text: Column) -> Column:
-    """The text itself when it is not well-formed JSON, else null; no field is typed, so a
-    mistyped field never makes a record corrupt."""
-    only_corrupt = T.StructType([T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, only_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return parsed.getField(CORRUPT)
 
+def _kind(field: Column) -> Column:
+    return F.schema_of_variant(field)
 
-def decodes_to_object(value: Column) -> Column:
-    """True when the bytes are valid UTF-8 holding exactly one JSON object."""
-    text = value_text(value)
-    return F.coalesce(
-        F.is_valid_utf8(text)
-        & text.rlike(r"^\s*\{")
-        & text.rlike(r"\}\s*$")
-        & _corrupt_text(text).isNull()
-        & F.try_parse_json(_without_non_finite(text)).isNotNull(),
-        F.lit(False),
-    )
+
+def _number_as_text(value: Column, field: Column, name: str) -> Column:
+    """NaN and infinite numbers, which a variant holds as text; null for a field that is quoted in the message."""
+    quoted = value_text(value).rlike(rf'"{name}"\s*:\s*"')
+    return F.when((_kind(field) == "STRING") & ~quoted, F.try_variant_get(field, "$", "string").try_cast("double"))
+
+
+def _kind_ok(type_name: Column, kind: str) -> Column:
+    if kind == "string":
+        return type_name == F.lit("STRING")
+    if kind == "integer":
+        return type_name.isin(*_INTEGER_TYPES)
+    return type_name.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
+
+
+def decode_payload(value: Column) -> Column:
+    """Struct of the typed payload fields. Unknown fields are ignored, a field of another JSON
+    type than the contract's is null, and so is every field of a value that is quarantined."""
+    def typed_fields(parsed: Column) -> Column:
+        fields = []
+        for field in MESSAGE_PAYLOAD.fields:
+            kind, raw = FIELD_JSON_KINDS[field.name], parsed[field.name]
+            typed = F.when(_kind_ok(_kind(raw), kind), F.try_variant_get(raw, "$", field.dataType.simpleString()))
+            fields.append((F.coalesce(typed, _number_as_text(value, raw, field.name)) if kind == "number" else typed).alias(field.name))
+        return F.struct(*fields)
+    return _from_parsed(value, typed_fields)
 
 
-def _without_non_finite(text: Column) -> Column:
-    """Replace bare NaN/Infinity number tokens with a fractional number so that a strict
-    JSON parse keeps the value's kind (a non-integer number) and its position."""
-    return F.regexp_replace(text, r"(:\s*)[-+]?(NaN|Infinity)(\s*[,}])", "$10.5$3")
+def decodes_to_object(value: Column) -> Column:
+    """True when the bytes are valid UTF-8 holding exactly one JSON object."""
+    return _from_parsed(value, lambda parsed: parsed.isNotNull())
 
 
 def field_text(value: Column, name: str) -> Column:
     """A payload field that holds a JSON string, without spaces around it; null for any other type."""
-    parsed = F.try_parse_json(_without_non_finite(value_text(value)))
-    is_text = F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant")) == F.lit("STRING")
-    return F.when(is_text, F.trim(F.variant_get(parsed, f"$.{name}", "string")))
+    return _from_parsed(value, lambda parsed: F.when(_kind(parsed[name]) == F.lit("STRING"), F.trim(F.try_variant_get(parsed[name], "$", "string"))))
 
 
 def quarantine_reason(value: Column) -> Column:
@@ -86,23 +96,14 @@ def quarantine_reason(value: Column) -> Column:
             .when(~decodes_to_object(value), F.lit("malformed")))
 
 
-def _kind_ok(type_name: Column, kind: str) -> Column:
-    if kind == "string":
-        return type_name == F.lit("STRING")
-    if kind == "integer":
-        return type_name.isin(*_INTEGER_TYPES)
-    return type_name.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
-
-
-def conforms_to_contract(value: Column, kinds: dict[str, str] = FIELD_JSON_KINDS) -> Column:
+def conforms_to_contract(value: Column) -> Column:
     """True when the value is one JSON object whose present, non-null contract fields all
     carry the contract's JSON type. Missing, null and extra fields do not matter."""
-    parsed = F.try_parse_json(_without_non_finite(value_text(value)))
-    checks = []
-    for name, kind in kinds.items():
-        t = F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant"))
-        checks.append(t.isNull() | (t == F.lit("VOID")) | _kind_ok(t, kind))
-    cond = decodes_to_object(value)
-    for c in checks:
-        cond = cond & c
-    return F.coalesce(cond, F.lit(False))
+    def fits(parsed: Column) -> Column:
+        ok = parsed.isNotNull()
+        for name, kind in FIELD_JSON_KINDS.items():
+            type_name = _kind(parsed[name])
+            field_ok = type_name.isNull() | (type_name == F.lit("VOID")) | _kind_ok(type_name, kind)
+            ok = ok & (field_ok | _number_as_text(value, parsed[name], name).isNotNull() if kind == "number" else field_ok)
+        return F.coalesce(ok, F.lit(False))
+    return _from_parsed(value, fits)
