@@ -26,6 +26,7 @@ from lakestrata.streaming import gate as SG
 from lakestrata.streaming import ingest as SI
 from lakestrata.streaming import monitor as SM
 from lakestrata.streaming import upserts as SU
+from lakestrata.streaming import orphans, sessions, silence
 from lakestrata.streaming import windows as SW
 
 AS_OF = "2024-04-01T00:00:00Z"
@@ -47,6 +48,11 @@ def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_messages(spark, tables_dir, fmt="parquet", file_pattern=MESSAGES_FILE)
 
 
+def _change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (spark.readStream.schema(_t(spark, tables_dir, "shopper_changes").schema)
+            .option("pathGlobFilter", "shopper_changes.parquet").parquet(tables_dir))
+
+
 def _silver(spark, tables_dir) -> DataFrame:
     return silver.transactions(_t(spark, tables_dir, "txn_landing"))
 
@@ -314,10 +320,7 @@ def cdc_feed_audit(spark, tables_dir):
 
 def stream_cdc_upsert(spark, tables_dir):
     work = S.work_path(spark, "stream_cdc")
-    S.use_utc(spark)
-    changes = (spark.readStream.schema(_t(spark, tables_dir, "shopper_changes").schema)
-               .option("pathGlobFilter", "shopper_changes.parquet").parquet(tables_dir))
-    q = SU.start_change_upsert(changes, _t(spark, tables_dir, "shoppers"), f"{work}/state", f"{work}/checkpoint",
+    q = SU.start_change_upsert(_change_stream(spark, tables_dir), _t(spark, tables_dir, "shoppers"), f"{work}/state", f"{work}/checkpoint",
                                available_now=True)
     _await(q)
     return SU.read_shopper_state(spark, f"{work}/state")
@@ -428,7 +431,32 @@ def bronze_transactions_unified(spark, tables_dir):
 
 
 def stream_windowed_metrics(spark, tables_dir):
-    return SW.windowed_metrics_in_order(messages.decode(_envelopes(spark, tables_dir)))
+    """Streams the topic into hourly windows, and returns them with those still open at its end."""
+    work = S.work_path(spark, "stream_windows")
+    decoded = SI.decode_stream(_message_stream(spark, tables_dir), keep_position=True).drop("value")
+    _await(SW.start_ordered_metrics(decoded, f"{work}/windows", f"{work}/checkpoint", available_now=True))
+    return SW.read_ordered_metrics(spark, f"{work}/windows")
+
+
+def stream_silence_alerts(spark, tables_dir):
+    work = S.work_path(spark, "stream_silence")
+    _await(silence.start_silence_watch(_message_stream(spark, tables_dir), f"{work}/watch", f"{work}/checkpoint", available_now=True))
+    return silence.read_silences(spark, f"{work}/watch")
+
+
+def stream_orphan_resolution(spark, tables_dir):
+    work = S.work_path(spark, "stream_orphans")
+    decoded = SI.decode_stream(_message_stream(spark, tables_dir), keep_position=True)
+    _await(orphans.start_orphan_resolution(decoded, _change_stream(spark, tables_dir), _t(spark, tables_dir, "shoppers"),
+                                           f"{work}/orphans", f"{work}/checkpoint", available_now=True))
+    return orphans.read_orphans(spark, f"{work}/orphans")
+
+
+def stream_shopper_sessions(spark, tables_dir):
+    work = S.work_path(spark, "stream_sessions")
+    decoded = SI.decode_stream(_message_stream(spark, tables_dir))
+    _await(sessions.start_sessions(decoded, f"{work}/sessions", f"{work}/checkpoint", available_now=True))
+    return sessions.read_sessions(spark, f"{work}/sessions")
 
 
 def stream_freshness_monitor(spark, tables_dir):

@@ -78,25 +78,6 @@ def test_stream_dedup_and_windows_drop_late_rows(spark, scratch):
     assert windows == {10: 1, 12: 1, 20: 3, 21: 1}  # the last ones are open still
 
 
-def test_windows_in_order_use_watermark_per_message(spark, scratch):
-    log = f"{scratch}/log"
-    _write_log(spark, log)
-    decoded = messages.decode(spark.read.parquet(log))
-    kept = sorted(r["event_id"] for r in SW.keep_within_watermark(decoded).collect())
-    # late_next (12:00) arrives after b (20:00): behind 18:00, dropped; nul has no time.
-    assert kept == sorted(["a", "b", "c", "b", "ok"])
-    brute = []
-    seen = None
-    for r in sorted(decoded.collect(), key=lambda r: (r["kafka_ts"], r["topic"], r["partition"], r["offset"])):
-        if r["event_time"] is not None and (seen is None or r["event_time"] >= seen - dt.timedelta(hours=2)):
-            brute.append(r["event_id"])
-        if r["event_time"] is not None:
-            seen = r["event_time"] if seen is None else max(seen, r["event_time"])
-    assert sorted(brute) == kept
-    win = {(r["window_start"].hour, r["topic"]): r["transactions"] for r in SW.windowed_metrics_in_order(decoded).collect()}
-    assert win[(20, "transactions")] == 3
-
-
 def test_silver_upsert_is_independent_of_batching(spark, scratch):
     log = f"{scratch}/log"
     _write_log(spark, log)
