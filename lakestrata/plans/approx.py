@@ -40,3 +40,23 @@ def orphan_rate_estimate(child: DataFrame, parent: DataFrame, child_key: str = "
 
 def top_shoppers(landed: DataFrame, k: int = 20, support: float = 0.001) -> DataFrame:
     return top_keys(landed.select("customer_id"), "customer_id", k, support)
+
+
+def shopper_sketches(silver: DataFrame, log2_size: int = 15) -> DataFrame:
+    """One theta sketch of the distinct shoppers per UTC event date, of at most 8 * 2**log2_size bytes."""
+    return silver.groupBy(F.to_date("event_time").alias("event_date")).agg(F.theta_sketch_agg("customer_id", log2_size).alias("shoppers"))
+
+
+def returning_shoppers(sketches: DataFrame, days_before: int = 28, log2_size: int = 15) -> DataFrame:
+    """Per week with sales: estimated shoppers, and those of them who also bought in the days before it.
+
+    Only the daily sketches are read. They are united over the days of a period, and two periods are intersected.
+    """
+    monday = F.to_date(F.date_trunc("week", "event_date"))
+    weeks = sketches.groupBy(monday.alias("week_start")).agg(F.theta_union_agg("shoppers", log2_size).alias("_week"))
+    later = F.sequence(F.date_add(monday, 7), F.date_add("event_date", days_before), F.expr("interval 7 days"))
+    before = (sketches.withColumn("week_start", F.explode(later)).groupBy("week_start")
+              .agg(F.theta_union_agg("shoppers", log2_size).alias("_before")))
+    both = F.when(F.col("_before").isNotNull(), F.theta_sketch_estimate(F.theta_intersection("_week", "_before")))
+    return weeks.join(before, "week_start", "left").select(
+        "week_start", F.theta_sketch_estimate("_week").alias("shoppers_est"), F.coalesce(both, F.lit(0)).cast("long").alias("returning_est"))

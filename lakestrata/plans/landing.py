@@ -14,6 +14,7 @@ from lakestrata.functions.flags import FLAG_COLUMNS, HASH_COLUMN, all_flags_pass
 from lakestrata.functions.paths import path_format
 from lakestrata.functions.timefns import MICROS_PER_HOUR, epoch_ms_to_timestamp, positive_epoch_ms_to_timestamp
 from lakestrata.schemas import LANDED_COLUMNS
+from lakestrata.session import stored
 
 HOUR_US = MICROS_PER_HOUR
 
@@ -223,3 +224,31 @@ def store_volume_anomalies(landed: DataFrame, stores: DataFrame, history_days: i
     return flagged.join(dim, "store_id", "left").select(
         "store_id", "region", "channel", "partition_date", "rows", "expected_rows", "rows_stddev", "rows_z",
         "amount_mean", "expected_amount", "amount_stddev", "amount_z", "anomalous")
+
+
+def distribution_drift(landed: DataFrame, days: int = 7, fewest_days: int = 3, threshold: float = 0.1,
+                       sketch_size: int = 4096, points: int = 1000) -> DataFrame:
+    """Load days whose amounts are distributed differently from the ``days`` load days before them.
+
+    ``distance`` is the largest difference between the two cumulative distributions. Each day's amounts are reduced to
+    a quantile sketch, sketches are merged into the baseline, and the distributions are compared at ``points`` quantiles of
+    either, which keeps the error below 0.01. It is null without amounts on both sides or with fewer than ``fewest_days`` days before.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    sketches = landed.groupBy("partition_date").agg(F.count(amount).alias("amounts"), F.kll_sketch_agg_double(amount, sketch_size).alias("sketch"))
+    # This window runs over one row per load day.
+    numbered = sketches.withColumn("day", F.row_number().over(Window.orderBy("partition_date")))
+    earlier = numbered.withColumn("day", F.explode(F.sequence(F.col("day") + 1, F.col("day") + days)))
+    baseline = earlier.groupBy("day").agg(F.count("*").alias("days"), F.sum("amounts").alias("baseline_amounts"),
+                                          F.kll_merge_agg_double(F.when(F.col("amounts") > 0, F.col("sketch")), sketch_size).alias("base"))
+    compared = stored(numbered.join(baseline, "day", "left"), "amount-sketches")
+    ranks = F.array(*(F.lit((k + 0.5) / points) for k in range(points)))
+    comparable = compared.where(F.col("amounts") > 0).where(F.col("baseline_amounts") > 0).where(F.col("days") >= fewest_days)
+    steps = [comparable.select("day", F.explode(F.kll_sketch_get_quantile_double(side, ranks)).alias("x"), F.lit(step).alias("step"))
+             for side, step in (("sketch", 1), ("base", -1))]
+    ahead = F.sum("step").over(Window.partitionBy("day").orderBy("x"))  # up to and with all equal values
+    distances = (steps[0].unionByName(steps[1]).withColumn("ahead", F.abs(ahead)).groupBy("day")
+                 .agg((F.max("ahead") / F.lit(float(points))).alias("distance")))
+    return compared.join(distances, "day", "left").select(
+        "partition_date", "amounts", F.coalesce("baseline_amounts", F.lit(0)).alias("baseline_amounts"), "distance",
+        F.coalesce(F.col("distance") > threshold, F.lit(False)).alias("drifted"))

@@ -15,7 +15,7 @@ from lakestrata import session as S
 from lakestrata.operators import cdc as CDC
 from lakestrata.operators import checks as C
 from lakestrata.operators.zorder import rewrite_clustered
-from lakestrata.plans import approx, bronze, gold, history, landing, messages, quality, silver, unified
+from lakestrata.plans import approx, bronze, discovery, gold, history, landing, messages, quality, silver, unified
 from lakestrata.schemas import CHECK_RESULT_COLUMNS, SHOPPER_STATE_COLUMNS, SILVER_CONTRACT, STREAM_BRONZE_CONTRACT
 from lakestrata.sinks import merge
 from lakestrata.sinks.history import append_results, read_history
@@ -536,5 +536,18 @@ def approx_top_shoppers(spark, tables_dir):
     return approx.top_shoppers(_t(spark, tables_dir, "txn_landing"))
 
 
+def approx_returning_shoppers(spark, tables_dir):
+    """Stores one sketch per event date and answers every week from those alone."""
+    return approx.returning_shoppers(S.stored(approx.shopper_sketches(_silver(spark, tables_dir)), "shopper-sketches"))
+
+
+def distribution_drift(spark, tables_dir):
+    return landing.distribution_drift(_t(spark, tables_dir, "txn_landing"))
+
+
+def rule_discovery(spark, tables_dir):
+    return discovery.discovered_rules(_t(spark, tables_dir, "txn_landing"))
+
+
 def store_volume_anomalies(spark, tables_dir):
     return landing.store_volume_anomalies(_t(spark, tables_dir, "txn_landing"), _t(spark, tables_dir, "stores"))

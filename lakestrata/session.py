@@ -44,6 +44,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the cluster's shared work folder and read it back.
+
+    Later steps then start from the files: nothing is computed twice, and a lost
+    executor costs only its own tasks.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _shipped: set[tuple[str, str]] = set()
 
 
