@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.llm.steps import stored, words_in
+from lakestrata.llm.steps import numbered_rows, words_in
+from lakestrata.session import stored
 
 WEIGHTS = (3, 1, 2)
-BLOCKS = 64
+# Every source has as many blocks, so that a block holds about this many documents even if one source has them all.
+BLOCK_DOCUMENTS, FEWEST_BLOCKS = 50_000, 64
 
 
 def source_targets(sizes: DataFrame, share: float, most: float, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -61,8 +63,15 @@ def mixed(docs: DataFrame, share: float = 1.5, most: float = 2.0, shard_levels:
     target allows, then from its start on up to the very word that meets the target: only the
     document there is cut. Which output shard gets which block is drawn by a splitting tree.
     """
-    block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).cast("int")
-    rows = stored(docs.select("doc_id", "source", words_in(F.col("text")).alias("size"), block.alias("block")), "word-counts")
+    return _mixed(docs, share, most, shard_levels, seed, [])
+
+
+def _mixed(docs: DataFrame, share: float, most: float, shard_levels: int, seed: int, keep: list[str]) -> DataFrame:
+    """``mixed``, with the columns ``keep`` of ``docs`` in the result as well."""
+    text_key = F.xxhash64("text")  # tells apart rows that share a doc_id or have none
+    rows = stored(docs.select("doc_id", "source", words_in(F.col("text")).alias("size"), text_key.alias("text_key"), *keep), "word-counts")
+    blocks = max(FEWEST_BLOCKS, rows.count() // BLOCK_DOCUMENTS)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(blocks)).cast("int"))
     sums = stored(rows.groupBy("source", "block").agg(F.sum("size").alias("block_size")), "block-sizes")
     targets = source_targets(sums.groupBy("source").agg(F.sum("block_size").alias("source_size")), share, most)
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,33 +86,31 @@ def mixed(docs: DataFrame, share: float = 1.5, most: float = 2.0, shard_levels:
     dealt = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
     plan = plan.join(dealt.withColumnsRenamed({"source": "s", "block": "b"}), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
 
-    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key", "size", *keep)
     placed = rows.withColumn("start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
     plan = plan.drop("s", "b", "block_size", "draws").withColumnsRenamed({"source": "_source", "block": "_block"})
     placed = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     left = F.col("rest") - F.col("block_start") - F.coalesce("start", F.lit(0))
     return placed.withColumn("part", F.greatest(F.lit(0), F.least(left, F.col("size")))).select(
         "doc_id", "size", "source_size", "target", (F.col("wholes") * F.col("size") + F.col("part")).alias("taken"),
-        F.filter(F.transform(F.coalesce("dealt", F.array()), lambda d: _draw(d, seed)), lambda d: d["words"] > 0).alias("draws"))
+        F.filter(F.transform(F.coalesce("dealt", F.array()), lambda d: _draw(d, seed)), lambda d: d["words"] > 0).alias("draws"), *keep)
 
 
 def _draw(dealt: Column, seed: int) -> Column:
     words = F.when(dealt["copy"] < F.col("wholes"), F.col("size")).otherwise(F.col("part"))
-    place = F.xxhash64(F.lit(seed + 2), F.col("doc_id"), dealt["copy"])
+    place = F.xxhash64(F.lit(seed + 2), F.col("doc_id"), F.col("text_key"), dealt["copy"])
     return F.struct(dealt["copy"].alias("copy"), dealt["shard"].alias("shard"), place.alias("place"), words.alias("words"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, shard_levels: int = 3, seed: int = 17) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each copy that ``mixed`` draws.
 
-    A document cut where its source meets the target keeps its first words, joined by blanks, and
-    ``n_chars``, if there, follows. Documents without words are not drawn. Rows come grouped by output
-    shard, in random order within each.
+    Documents stay whole. The one at which a source meets its target is taken if at least half of it is within, so a source
+    misses its target by half a document at most. Documents without words are not drawn. Each row is drawn on its own, whether or not
+    others share its doc_id or it has none. Rows come grouped by output shard, in random order within each.
     """
-    draws = mixed(docs, **options).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
-    words = F.slice(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), F.lit(1), F.col("_draw.words").cast("int"))
-    cut = F.col("_draw.words") < F.col("_size")
-    out = docs.join(draws, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", F.when(cut, F.array_join(words, " ")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.repartition("_draw.shard", F.pmod("_draw.place", F.lit(1024))).sortWithinPartitions("_draw.shard", "_draw.place").select(docs.columns)
+    rows = numbered_rows(docs)
+    draws = (_mixed(rows.select("doc.doc_id", "doc.text", "doc.source", "row"), share, most, shard_levels, seed, ["row"])
+             .select("row", "size", F.explode("draws").alias("draw")).where("2 * draw.words >= size"))
+    return (rows.join(draws, "row").repartition("draw.shard", F.pmod("draw.place", F.lit(1024)))
+            .sortWithinPartitions("draw.shard", "draw.place").select("doc.*"))

@@ -7,13 +7,14 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.overlap_search import linked_groups
 from lakestrata.llm.shingles import mix, shingle_sets
-from lakestrata.llm.steps import block_tables, connected_components, stored
-from lakestrata.session import ship_package
+from lakestrata.llm.steps import block_tables
+from lakestrata.operators.components import connected_components
+from lakestrata.session import ship_package, stored
 
 BANDS, ROWS = 64, 5
 BLOCK_SHINGLES = 250_000
@@ -61,39 +62,45 @@ def _links(size: int, percent: int):
     return run
 
 
-def _in_parts(rows: DataFrame, part: str | Column) -> DataFrame:
-    """Texts under the block of the given part of their meeting."""
-    return rows.select(F.xxhash64("meeting", part).alias("block"), "doc_id", "text")
+def _in_parts(rows: DataFrame, *part: str | Column) -> DataFrame:
+    """Texts under the block of the given part, or pair of parts, of their meeting."""
+    return rows.select(F.xxhash64("meeting", *part).alias("block"), "doc_id", "text")
 
 
-def _other_parts(rows: DataFrame) -> DataFrame:
-    """Texts under the blocks of all other parts of their meeting."""
-    return _in_parts(rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("other <> part"), "other")
+def _numbers(below: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(below) - 1))
 
 
-def linked_components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def linked_components(texts: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
     """Join documents of one ``meeting`` by their links (``node``, ``component``).
 
-    ``texts`` has ``meeting``, its number of ``parts``, the document's ``part``, ``doc_id`` and ``text``. Each part is
-    searched on its own, together with the meeting's first document. That joins most of a large
+    ``texts`` has ``meeting``, its number of ``parts``, the document's ``part`` and ``weight``, ``doc_id`` and ``text``. Each
+    part is searched on its own, together with the meeting's first document. That joins most of a large
     group of near copies already. Links within what is joined can't change anything any more,
-    so only the documents left outside go to all other parts, to meet every document there.
+    so only the documents left outside have to meet every document of the other parts. They are cut into parts too, and
+    each block holds one part of them and one of all documents, so no block exceeds two parts however few are joined.
     """
     def search(blocks: DataFrame) -> DataFrame:
         blocks = blocks.repartition("block").sortWithinPartitions("block", "doc_id")
         return stored(blocks.mapInArrow(_links(shingle_words, percent), "a long, b long"), "links")
 
-    links = search(_in_parts(texts, "part").union(_other_parts(texts.where("parts > 1 and doc_id = meeting"))))
+    first = texts.where("parts > 1 and doc_id = meeting").withColumn("other", _numbers("parts")).where("other <> part")
+    links = search(_in_parts(texts, "part").union(_in_parts(first, "other")))
     groups = connected_components(links)
     large = texts.where("parts > 1")
-    joined = (large.select("meeting", "doc_id").join(groups, large.doc_id == groups.node, "left")
-              .select("meeting", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    joined = (large.select("meeting", "doc_id", "weight").join(groups, large.doc_id == groups.node, "left")
+              .select("meeting", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component")))
     main = (joined.groupBy("meeting", "component").agg(F.count("*").alias("n"))
             .groupBy("meeting").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-    outside = stored(joined.join(main, "meeting").where("component <> main").select("doc_id"), "outside")
+    outside = stored(joined.join(main, "meeting").where("component <> main").select("meeting", "doc_id", "weight"), "outside")
     if outside.isEmpty():
         return groups
-    more = search(_in_parts(large, "part").union(_other_parts(large.join(outside, "doc_id", "left_semi"))))
+    cuts = outside.groupBy("meeting").agg(F.ceil(F.sum("weight") / block_shingles).cast("int").alias("cuts"))
+    everyone = large.join(cuts, "meeting")
+    cut = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("cuts"))
+    left_out = everyone.join(outside.select("doc_id"), "doc_id", "left_semi").withColumn("cut", cut.cast("int"))
+    more = search(_in_parts(everyone.withColumn("cut", _numbers("cuts")), "cut", "part")
+                  .union(_in_parts(left_out.withColumn("other", _numbers("parts")).where("other <> part"), "cut", "other")))
     return connected_components(links.union(more))
 
 
@@ -121,15 +128,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     firsts = classes.select(F.col("first_id").alias("doc_id"), "weight")
 
     postings = summary.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    hub = F.min("doc_id").over(Window.partitionBy("band").orderBy("doc_id"))
-    near = postings.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a <> b")
+    # Grouped and joined back, as a page template can put a large share of all documents under one band.
+    hubs = stored(postings.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b"), "shared-bands")
+    near = postings.join(hubs, "band").select(F.col("doc_id").alias("a"), "b").where("a <> b")
     meeting = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "meeting"})
     meeting = meeting.join(firsts, "doc_id")
     parts = meeting.groupBy("meeting").agg(F.ceil(F.sum("weight") / block_shingles).cast("int").alias("parts"))
     members = (meeting.join(parts, "meeting").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-               .select("meeting", "parts", "part", "doc_id"))
+               .select("meeting", "parts", "part", "weight", "doc_id"))
     texts = stored(members.join(docs.where("doc_id is not null"), "doc_id"), "meeting-texts")
-    links = linked_components(texts, shingle_words, percent)
+    links = linked_components(texts, shingle_words, percent, block_shingles)
 
     labels = classes.join(links, classes.first_id == links.node, "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.steps import numbered, stored
-from lakestrata.session import ship_package
+from lakestrata.llm.steps import numbered
+from lakestrata.session import ship_package, stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 CACHED_WORDS = 1_200_000

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.steps import numbered, stored
+from lakestrata.llm.steps import numbered
+from lakestrata.session import stored
 
 CELL_BITS = 16
 CELLS = 1 << CELL_BITS

@@ -9,19 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.session import work_path
+from lakestrata.session import stored
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the cluster's shared work folder and read it back.
-
-    Later steps then start from the files: nothing is computed twice, and a lost
-    executor costs only its own tasks.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """The rows of a table as ``doc``, each with a ``row`` number of its own, written so that the numbers hold."""
+    return stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
 
 
 def numbered(df: DataFrame, group: str, order: list[str], to: str, parts: int = 256) -> DataFrame:
@@ -40,34 +33,6 @@ def numbered(df: DataFrame, group: str, order: list[str], to: str, parts: int =
             .withColumn(to, F.col("_place") - 1 + F.col("_shift")).drop("_part", "_place", "_shift"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an edge list ``(a, b)`` with the smallest node they can reach.
-
-    Every node adopts its smallest neighbour, the edges are redrawn between the adopted
-    nodes, and this repeats until no edge is left. The number of passes grows with the
-    logarithm of the longest chain. Returns ``(node, component)`` for nodes with an edge.
-    """
-    edges = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-    labels = None
-    while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-        parent = stored(ends.groupBy(F.col("e.a").alias("node")).agg(F.min("e.b").alias("near"))
-                        .select("node", F.least("node", "near").alias("parent")), "parents")
-        if labels is None:
-            labels = parent.select("node", F.col("parent").alias("component"))
-        else:
-            up = parent.select(F.col("node").alias("component"), "parent")
-            labels = labels.join(up, "component", "left").select("node", F.coalesce("parent", "component").alias("component"))
-        labels = stored(labels, "labels")
-        left = parent.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
-        right = parent.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        edges = stored(edges.join(left, "a").join(right, "b").where("pa <> pb")
-                       .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(), "edges")
-    if labels is None:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return labels
-
-
 def split_blocks(members: DataFrame, group: list[str], weight: str, key: str, most: int) -> DataFrame:
     """Give members of a group to blocks in which every two of them meet, none much over twice ``most``.
 
@@ -105,5 +70,3 @@ def block_tables(batches: Iterable[pa.RecordBatch], key: str = "block") -> Itera
 def words_in(text: Column) -> Column:
     """Number of words: runs of anything but space, tab and line breaks. Null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-

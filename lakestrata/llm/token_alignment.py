@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.steps import stored
 from lakestrata.llm.token_counts import byte_symbols
-from lakestrata.session import ship_package
+from lakestrata.session import ship_package, stored
 
 # A single blank between two other characters: there both tokenizers begin a token.
 BREAK = re.compile(r"(?<=\S) (?=\S)")

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.steps import block_tables, connected_components, split_blocks, stored
-from lakestrata.session import ship_package
+from lakestrata.llm.steps import block_tables, split_blocks
+from lakestrata.operators.components import connected_components
+from lakestrata.session import ship_package, stored
 
 PIVOTS, NEAREST, SHARED = 128, 8, 3
 BLOCK_VECTORS = 4096

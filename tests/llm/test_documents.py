@@ -134,7 +134,12 @@ def test_mix_meets_targets(docs, rows, empty):
     assert sum(target.values()) == pytest.approx(1.5 * sum(sizes.values()))
     copies = mixing.mixed_documents(docs)
     assert copies.columns == docs.columns
-    assert sum(len(WORDS.findall(r.text)) for r in copies.select("text").collect()) == sum(taken.values())
+    texts, drawn = {r[1] for r in rows}, defaultdict(int)
+    for r in copies.collect():  # whole documents only
+        assert r.text in texts
+        drawn[r.source] += len(WORDS.findall(r.text))
+    largest = {s: max(sizes[i] for i in sizes if sources[i] == s) for s in target}
+    assert all(abs(drawn[s] - target[s]) <= largest[s] / 2 + 1 for s in target)
     assert mixing.mixed(empty).count() == 0
 
 
