@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.llm import exact_duplicates, language, mixing, near_duplicates, packing
 from lakestrata.llm.queries import tokenizer
+from lakestrata.llm.steps import numbered_rows
 from lakestrata.session import table, work_path
 
 CERTAIN = 0.5
@@ -19,19 +20,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return scored.where((F.col("lang_pred") != "und") & (F.col("score") >= CERTAIN)).select(*(F.col(f"_doc_{c}").alias(c) for c in docs.columns))
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents that ``kept`` lists, each once."""
-    return docs.join(kept.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
-
-
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with identical text."""
-    return _only(docs, exact_duplicates.exact_duplicate_groups(docs).where("kept"))
+    """Keep one document of each group with identical text, whatever its doc_id."""
+    kept = exact_duplicates.exact_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    return (keyed.join(kept, (F.col("digest") == F.col("_kept")) & F.col("doc.doc_id").eqNullSafe(F.col("_id")), "left_semi")
+            .dropDuplicates(["digest"]).select("doc.*"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its word shingles."""
-    return _only(docs, near_duplicates.near_duplicate_groups(docs).where("doc_id <=> component_id"))
+    """Keep one document of each group that shares most of its word shingles. Rows are told apart by a number of their own."""
+    rows = numbered_rows(docs)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return rows.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
