@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.llm.steps import numbered_rows, words_in
+from lakestrata.llm.steps import words_in
 from lakestrata.session import stored
 
 WEIGHTS = (3, 1, 2)
 # Every source has as many blocks, so that a block holds about this many documents even if one source has them all.
-BLOCK_DOCUMENTS, FEWEST_BLOCKS = 50_000, 64
+BLOCK_DOCUMENTS, FEWEST_BLOCKS = 10_000, 64
 
 
 def source_targets(sizes: DataFrame, share: float, most: float, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -69,7 +69,8 @@ def mixed(docs: DataFrame, share: float = 1.5, most: float = 2.0, shard_levels:
 def _mixed(docs: DataFrame, share: float, most: float, shard_levels: int, seed: int, keep: list[str]) -> DataFrame:
     """``mixed``, with the columns ``keep`` of ``docs`` in the result as well."""
     text_key = F.xxhash64("text")  # tells apart rows that share a doc_id or have none
-    rows = stored(docs.select("doc_id", "source", words_in(F.col("text")).alias("size"), text_key.alias("text_key"), *keep), "word-counts")
+    rows = docs.select("doc_id", "source", words_in(F.col("text")).alias("size"), text_key.alias("text_key"), *keep)
+    rows = rows if keep else stored(rows, "word-counts")  # whole documents aren't written once more
     blocks = max(FEWEST_BLOCKS, rows.count() // BLOCK_DOCUMENTS)
     rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(blocks)).cast("int"))
     sums = stored(rows.groupBy("source", "block").agg(F.sum("size").alias("block_size")), "block-sizes")
@@ -86,7 +87,7 @@ def _mixed(docs: DataFrame, share: float, most: float, shard_levels: int, seed:
     dealt = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
     plan = plan.join(dealt.withColumnsRenamed({"source": "s", "block": "b"}), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
 
-    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key", "size", *keep)
+    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key", "size", F.xxhash64("doc_id", *keep))
     placed = rows.withColumn("start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
     plan = plan.drop("s", "b", "block_size", "draws").withColumnsRenamed({"source": "_source", "block": "_block"})
     placed = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
@@ -109,8 +110,7 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, shar
     misses its target by half a document at most. Documents without words are not drawn. Each row is drawn on its own, whether or not
     others share its doc_id or it has none. Rows come grouped by output shard, in random order within each.
     """
-    rows = numbered_rows(docs)
-    draws = (_mixed(rows.select("doc.doc_id", "doc.text", "doc.source", "row"), share, most, shard_levels, seed, ["row"])
-             .select("row", "size", F.explode("draws").alias("draw")).where("2 * draw.words >= size"))
-    return (rows.join(draws, "row").repartition("draw.shard", F.pmod("draw.place", F.lit(1024)))
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("doc"))
+    draws = _mixed(rows, share, most, shard_levels, seed, ["doc"]).select("doc", "size", F.explode("draws").alias("draw"))
+    return (draws.where("2 * draw.words >= size").repartition("draw.shard", F.pmod("draw.place", F.lit(1024)))
             .sortWithinPartitions("draw.shard", "draw.place").select("doc.*"))
