@@ -27,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("bronze", help="stream Bronze table")
     stream.add_argument("checkpoint", help="folder where the stream keeps its place")
     stream.add_argument("--once", action="store_true", help="stop when all present messages are read")
+    for loader in (batch, stream):
+        loader.add_argument("--table-format", choices=["parquet", "orc", "delta"], default="parquet", help="format of the Bronze table")
     check = jobs.add_parser("check", help="run the standard checks on Bronze; exit with 1 when promotion is blocked")
     check.add_argument("bronze", help="Bronze table")
     check.add_argument("shoppers", help="table of known shoppers")
@@ -40,11 +42,11 @@ def run(spark: SparkSession, arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     use_utc(spark)
     if args.job == "batch":
-        report = bronze.run_batch_ingestion(spark, args.source, args.bronze, args.day, fmt=args.format)
+        report = bronze.run_batch_ingestion(spark, args.source, args.bronze, args.day, fmt=args.format, table_format=args.table_format)
         print(f"{report.source_rows} rows loaded for {args.day}")
     elif args.job == "stream":
         ingest.run_streaming_ingestion(spark, args.topic, args.servers, args.checkpoint, args.bronze,
-                                       available_now=args.once).awaitTermination()
+                                       available_now=args.once, table_format=args.table_format).awaitTermination()
     else:
         table = bronze.read_bronze(spark, args.bronze)
         as_of = args.as_of or dt.datetime.now(dt.timezone.utc).isoformat()

@@ -138,11 +138,11 @@ def ingest_load(spark: SparkSession, sources: Sequence[tuple[str, str]], bronze_
 
 def run_batch_ingestion(spark: SparkSession, source_path: str, bronze_path: str, partition_date: str | dt.date,
                         fmt: str | None = None, schema: T.StructType = LANDED_TRANSACTION,
-                        landing_root: str | None = None) -> LoadReport:
-    """Load one day's landed files (one format) into its Bronze partition."""
+                        landing_root: str | None = None, table_format: str = "parquet") -> LoadReport:
+    """Load one day's landed files (one format) into its partition of Bronze, a table in ``table_format``."""
     from lakestrata.functions.paths import format_for_path
     return ingest_load(spark, [(source_path, fmt or format_for_path(source_path))], bronze_path,
-                       load_date=partition_date, schema=schema, landing_root=landing_root)
+                       load_date=partition_date, schema=schema, landing_root=landing_root, fmt=table_format)
 
 
 def write_bronze(bronze: DataFrame, bronze_path: str, days: Iterable | None = None) -> None:

@@ -6,6 +6,8 @@ or hash), so it reads the table once and combines map-side before shuffling.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -168,30 +170,28 @@ def orphans(landed: DataFrame, shoppers: DataFrame, changes: DataFrame) -> DataF
 
 def referential_integrity_suite(landed: DataFrame, shoppers: DataFrame, stores: DataFrame,
                                 products: DataFrame, changes: DataFrame, max_rate: float = 0.0005) -> DataFrame:
-    """Orphan rates of every foreign key. The three keys of the landed rows are
-    measured in one pass over them; null child keys are always orphans."""
-    relations = [("customer_id", shoppers, "shopper_id", "shoppers"),
-                 ("store_id", stores, "store_id", "stores"),
-                 ("product_id", products, "product_id", "products")]
-    rows = landed.select("customer_id", "store_id", "product_id")
-    for i, (ck, parent, pk, _) in enumerate(relations):
-        keys = _distinct_keys(parent, pk, f"_p{i}")
-        rows = rows.join(keys, rows[ck] == keys[f"_p{i}_key"], "left").drop(f"_p{i}_key")
-    aggs = [F.count(F.lit(1)).alias("child_rows")]
-    for i, (ck, _, _, _) in enumerate(relations):
-        aggs += [F.count_if(F.col(ck).isNull()).alias(f"null_{i}"), F.count_if(F.col(f"_p{i}").isNull()).alias(f"orph_{i}")]
-    one = rows.agg(*aggs)
-    structs = [F.struct(F.lit(f"txn_landing.{ck}").alias("child"), F.lit(f"{pn}.{pk}").alias("parent"),
-                        F.col("child_rows"), F.col(f"null_{i}").alias("null_keys"), F.col(f"orph_{i}").alias("orphan_rows"))
-               for i, (ck, _, pk, pn) in enumerate(relations)]
-    txn = one.select(F.inline(F.array(*structs)))
-    known = _distinct_keys(shoppers, "shopper_id", "_k")
-    ch = changes.select("shopper_id").join(known, F.col("shopper_id") == known["_k_key"], "left").agg(
-        F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("shopper_id").isNull()).alias("null_keys"),
-        F.count_if(F.col("_k").isNull()).alias("orphan_rows"))
-    ch = ch.select(F.lit("shopper_changes.shopper_id").alias("child"), F.lit("shoppers.shopper_id").alias("parent"),
-                   "child_rows", "null_keys", "orphan_rows")
-    out = txn.unionByName(ch)
+    """Orphan rates of every foreign key; null child keys are always orphans. Rows are counted per key
+    first, in one pass over the landed rows, so that a busy shopper or store is joined as one row."""
+    relations = [("txn_landing", "customer_id", "shoppers", shoppers, "shopper_id"),
+                 ("txn_landing", "store_id", "stores", stores, "store_id"),
+                 ("txn_landing", "product_id", "products", products, "product_id"),
+                 ("shopper_changes", "shopper_id", "shoppers", shoppers, "shopper_id")]
+
+    def keys_of(child: DataFrame, name: str) -> DataFrame:
+        placed = [F.struct(F.lit(k).alias("relation"), F.col(key).cast("long").alias("key"))
+                  for k, (table, key, *_) in enumerate(relations) if table == name]
+        return child.select(F.inline(F.array(*placed)))
+
+    counts = (keys_of(landed, "txn_landing").unionByName(keys_of(changes, "shopper_changes"))
+              .groupBy("relation", "key").agg(F.count("*").alias("n")))
+    known = reduce(DataFrame.unionByName, (parent.select(F.lit(k).alias("relation"), F.col(key).cast("long").alias("key"), F.lit(True).alias("known"))
+                                           for k, (*_, parent, key) in enumerate(relations))).distinct()
+    summed = counts.join(known, ["relation", "key"], "left").groupBy("relation").agg(
+        F.sum("n").alias("child_rows"), F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("orphan_rows"))
+    names = landed.sparkSession.createDataFrame([(k, f"{child}.{key}", f"{parent}.{pk}") for k, (child, key, parent, _, pk) in enumerate(relations)],
+                                                "relation int, child string, parent string")
+    out = names.join(summed, "relation", "left").select("child", "parent", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("child_rows", "null_keys", "orphan_rows")))
     rate = F.coalesce(F.try_divide(F.col("orphan_rows").cast("double"), F.col("child_rows").cast("double")), F.lit(0.0))
     return out.withColumn("orphan_rate", rate).withColumn("passed", F.col("orphan_rate") <= F.lit(max_rate))
 

@@ -463,7 +463,7 @@ def stream_freshness_monitor(spark, tables_dir):
     work = S.work_path(spark, "monitor")
     decoded = SI.decode_stream(_message_stream(spark, tables_dir), keep_position=True)
     _await(SM.start_partition_monitor(decoded, f"{work}/monitor", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/monitor")
+    return SM.read_partition_monitor(spark, f"{work}/monitor")
 
 
 def _stream_silver(spark, tables_dir, work) -> str:

@@ -42,9 +42,9 @@ def stream_bronze_rows(messages: DataFrame, watermark: str = WATERMARK_DELAY, wi
 
 def start_stream_ingestion(messages: DataFrame, bronze_path: str, checkpoint_path: str, *,
                            with_flags: bool = False, available_now: bool = False,
-                           trigger_interval: str = "30 seconds") -> StreamingQuery:
+                           trigger_interval: str = "30 seconds", table_format: str = "parquet") -> StreamingQuery:
     rows = stream_bronze_rows(messages, with_flags=with_flags)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    writer = (rows.writeStream.format(table_format).outputMode("append")
               .option("checkpointLocation", checkpoint_path).partitionBy("ingestion_date"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start(bronze_path)
@@ -53,9 +53,9 @@ def start_stream_ingestion(messages: DataFrame, bronze_path: str, checkpoint_pat
 def run_streaming_ingestion(spark: SparkSession, topic: str, bootstrap_servers: str, checkpoint_path: str,
                             bronze_path: str, *, source: str | None = None, fmt: str = "kafka",
                             file_pattern: str | None = None, with_flags: bool = False,
-                            available_now: bool = False) -> StreamingQuery:
-    """Entry point: subscribe to ``topic`` and append to stream Bronze at ``bronze_path``."""
+                            available_now: bool = False, table_format: str = "parquet") -> StreamingQuery:
+    """Entry point: subscribe to ``topic`` and append to stream Bronze at ``bronze_path``, a table in ``table_format``."""
     messages = stream_messages(spark, source or "", fmt=fmt, topic=topic, bootstrap_servers=bootstrap_servers,
                                file_pattern=file_pattern)
     return start_stream_ingestion(messages, bronze_path, checkpoint_path, with_flags=with_flags,
-                                  available_now=available_now)
+                                  available_now=available_now, table_format=table_format)

@@ -1,16 +1,19 @@
 """Running per-partition monitor of the message stream.
 
 A streaming aggregate keyed by (topic, partition): its state has one row per
-topic partition, and each micro-batch rewrites the current result table whole,
-so a replayed batch leaves the same table.
+topic partition. Each micro-batch writes the whole result to a folder of its own, so
+readers always find a complete table and a replayed batch leaves the same one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakestrata.streaming import carried
+
+MONITOR = "topic string, partition int, messages long, last_offset long, last_broker_ts timestamp, last_event_time timestamp, late_messages long"
 LATE_US = 2 * 3_600_000_000
 
 
@@ -27,10 +30,12 @@ def partition_monitor(decoded: DataFrame) -> DataFrame:
 
 def start_partition_monitor(decoded: DataFrame, target_path: str, checkpoint_path: str,
                             available_now: bool = False) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_path)
-
-    writer = (partition_monitor(decoded).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(publish))
+    writer = (partition_monitor(decoded).writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(lambda batch, batch_id: carried.write_batch(batch, target_path, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def read_partition_monitor(spark: SparkSession, target_path: str) -> DataFrame:
+    """The table as the last complete micro-batch left it."""
+    return carried.read_last(spark, target_path, MONITOR)
