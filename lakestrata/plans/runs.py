@@ -250,6 +250,14 @@ def _write_silver(landed: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
 
 
+def silver_change_feed(spark, tables_dir):
+    """Writes the feed partitioned by load day, replacing the days it holds, and returns it as written."""
+    path = f"{S.work_path(spark, 'silver_feed')}/feed"
+    feed = silver.change_feed(_t(spark, tables_dir, "txn_landing"))
+    replace_partitions(feed, path, "load_date")
+    return read_table(spark, path).select(*feed.columns)
+
+
 def silver_retention_purge(spark, tables_dir, oldest_day="2024-02-15"):
     """Expires the event dates of Silver before ``oldest_day``, writes how many rows each held, and
     returns the rest. Gold tables are not touched, so they keep the metrics of expired dates."""

@@ -75,6 +75,28 @@ def transactions(landed: DataFrame) -> DataFrame:
     return latest_per_key(conformed, ["event_id"], LATEST_ORDER).select(*SILVER_COLUMNS)
 
 
+FEED_COLUMNS = ["event_time", "amount", "customer_id", "store_id", "product_id", "quantity", "currency", "payment_method", "channel"]
+
+
+def change_feed(landed: DataFrame) -> DataFrame:
+    """Which Silver rows each load day added or changed, in the order in which load days arrive.
+
+    One row per ``load_date`` and ``event_id`` whose Silver row is new or differs in one of ``FEED_COLUMNS``, with the new values and
+    the names of the columns that differ. Versions are reduced to one per load day first; the window runs over those of one transaction.
+    """
+    conformed = conform(valid_rows(landed)).where(F.col("event_id").isNotNull())
+    daily = latest_per_key(conformed, ["event_id", "partition_date"], LATEST_ORDER)
+    version = F.struct(*LATEST_ORDER, *(c for c in FEED_COLUMNS if c not in LATEST_ORDER))
+    days = Window.partitionBy("event_id").orderBy("partition_date")
+    silver = daily.select("event_id", "partition_date", F.max(version).over(days).alias("now")).withColumn("before", F.lag("now").over(days))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in FEED_COLUMNS)))
+    new = F.col("before").isNull()
+    return (silver.withColumn("changed_columns", F.when(new, F.array().cast("array<string>")).otherwise(differing))
+            .where(new | (F.size("changed_columns") > 0))
+            .select(F.col("partition_date").alias("load_date"), "event_id", F.when(new, "insert").otherwise("update").alias("change"),
+                    "changed_columns", *(F.col(f"now.{c}").alias(c) for c in FEED_COLUMNS)))
+
+
 def normalize_shoppers(current: DataFrame) -> DataFrame:
     """Names in Unicode NFC with single inner spaces (case kept); emails trimmed and
     lower-cased; country codes upper-cased; segments lower-cased."""

@@ -116,6 +116,58 @@ SELECT shopper_id, full_name, email, country_code, segment, is_active, signup_ts
 WHERE op IS NULL OR op <> 'd'
 """
 
+SILVER_SHOPPERS_SQL = f"""
+SELECT shopper_id, regexp_replace({_strip('nfc_normalize(full_name)')}, '\\s+', ' ', 'g') AS full_name,
+  nullif(lower({_strip('email')}), '') AS email, upper({_strip('country_code')}) AS country_code,
+  lower({_strip('segment')}) AS segment, is_active, signup_ts, updated_at
+FROM ({CDC_APPLY_SHOPPERS_SQL})
+"""
+
+GOLD_DIM_SHOPPER_SQL = f"""
+SELECT md5(CAST(shopper_id AS VARCHAR)) AS shopper_key, shopper_id, full_name, email, country_code, segment, is_active
+FROM ({SILVER_SHOPPERS_SQL}) UNION ALL SELECT 'unknown', NULL, NULL, NULL, NULL, NULL, NULL
+"""
+
+
+def _key(column: str, parent: str, key: str) -> str:
+    return f"CASE WHEN {column} IN (SELECT {key} FROM {parent}) THEN md5(CAST({column} AS VARCHAR)) ELSE 'unknown' END"
+
+
+GOLD_STAR_FACT_SQL = f"""
+WITH known AS ({CDC_APPLY_SHOPPERS_SQL})
+SELECT event_id, CAST(strftime(event_time, '%Y%m%d') AS INTEGER) AS date_key, {_key('customer_id', 'known', 'shopper_id')} AS shopper_key,
+  {_key('store_id', 'stores', 'store_id')} AS store_key, {_key('product_id', 'products', 'product_id')} AS product_key,
+  {_CENTS} AS amount, quantity
+FROM {_SILVER} s
+"""
+
+GOLD_CATEGORY_REGION_SQL = f"""
+WITH sold AS (
+  SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, region, category, {_CENTS} AS cents
+  FROM {_SILVER} s LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id))
+SELECT 'month_region_category' AS level, month, region, category, sum(cents) AS revenue, count(*) AS transactions FROM sold GROUP BY ALL
+UNION ALL SELECT 'month_region', month, region, NULL, sum(cents), count(*) FROM sold GROUP BY ALL
+UNION ALL SELECT 'month', month, NULL, NULL, sum(cents), count(*) FROM sold GROUP BY ALL
+"""
+
+_FEED = ["event_time", "amount", "customer_id", "store_id", "product_id", "quantity", "currency", "payment_method", "channel"]
+
+SILVER_CHANGE_FEED_SQL = f"""
+WITH days AS (SELECT DISTINCT partition_date AS day FROM txn_landing),
+valid AS (SELECT {SILVER_CONFORM_SELECT} FROM txn_landing WHERE {FLAG_PASS_SQL}),
+silver AS (SELECT * FROM (
+  SELECT day, valid.*, row_number() OVER (PARTITION BY day, event_id ORDER BY landed_ts DESC, source_file DESC,
+    amount DESC NULLS LAST, quantity DESC NULLS LAST, {_tiebreak(SILVER_TIEBREAK)}) AS rn
+  FROM days JOIN valid ON partition_date <= day WHERE event_id IS NOT NULL) WHERE rn = 1),
+followed AS (SELECT *, lag(event_id) OVER w AS before_id, {', '.join(f'lag({c}) OVER w AS before_{c}' for c in _FEED)}
+  FROM silver WINDOW w AS (PARTITION BY event_id ORDER BY day)),
+compared AS (SELECT *, list_filter([{', '.join(f"CASE WHEN {c} IS DISTINCT FROM before_{c} THEN '{c}' END" for c in _FEED)}],
+  lambda x: x IS NOT NULL) AS differing FROM followed)
+SELECT day AS load_date, event_id, CASE WHEN before_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+  CASE WHEN before_id IS NULL THEN [] ELSE differing END AS changed_columns, {', '.join(_FEED)}
+FROM compared WHERE before_id IS NULL OR len(differing) > 0
+"""
+
 CDC_FEED_AUDIT_SQL = """
 WITH known AS (SELECT shopper_id FROM shoppers UNION SELECT shopper_id FROM shopper_changes WHERE op = 'c')
 SELECT CAST(committed_at AS DATE) AS commit_date, count(*) AS deliveries, count(DISTINCT change_seq) AS changes,

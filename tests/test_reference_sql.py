@@ -28,6 +28,11 @@ CASES = [
     (runs.gold_top_products_daily, G.GOLD_TOP_PRODUCTS_DAILY_SQL),
     (runs.gold_dim_store, G.GOLD_DIM_STORE_SQL),
     (runs.gold_dim_product, G.GOLD_DIM_PRODUCT_SQL),
+    (runs.gold_dim_shopper, G.GOLD_DIM_SHOPPER_SQL),
+    (runs.gold_star_fact, G.GOLD_STAR_FACT_SQL),
+    (runs.gold_category_region_revenue, G.GOLD_CATEGORY_REGION_SQL),
+    (runs.silver_shoppers, G.SILVER_SHOPPERS_SQL),
+    (runs.silver_change_feed, G.SILVER_CHANGE_FEED_SQL),
     (runs.cdc_apply_shoppers, G.CDC_APPLY_SHOPPERS_SQL),
     (runs.stream_cdc_upsert, G.CDC_APPLY_SHOPPERS_SQL),
     (runs.cdc_feed_audit, G.CDC_FEED_AUDIT_SQL),
