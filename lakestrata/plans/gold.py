@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from lakestrata.functions.keys import UNKNOWN_KEY, date_key, surrogate_key
 from lakestrata.functions.text import strip
+from lakestrata.session import stored
 
 CENTS = "decimal(12,2)"
 
@@ -98,6 +99,29 @@ def top_products_daily(silver: DataFrame, k: int = 5) -> DataFrame:
             .select("event_date", "rank", "product_id", "revenue", "transactions"))
 
 
+def also_bought(silver: DataFrame, shoppers: DataFrame, k: int = 5, fewest: int = 2) -> DataFrame:
+    """Per product the ``k`` products most strongly bought by the same shoppers.
+
+    ``affinity`` is the square of their common buyers by the product of their buyers; pairs with less than ``fewest`` common
+    buyers don't count. Guest accounts, which many people share, are left out. Each shopper counts once per
+    product, so a pair's rows are bounded by shoppers, and the ranking window by the catalogue.
+    """
+    guests = shoppers.where(F.lower(strip(F.col("segment"))) == "guest").select(F.col("shopper_id").alias("customer_id"))
+    bought = stored(silver.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
+                    .join(guests, "customer_id", "left_anti"), "bought-products")
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    other = bought.withColumnRenamed("product_id", "companion_id")
+    common = (bought.join(other, "customer_id").where("product_id < companion_id").groupBy("product_id", "companion_id")
+              .agg(F.count("*").alias("common_buyers")).where(F.col("common_buyers") >= fewest))
+    both = common.union(common.select("companion_id", "product_id", "common_buyers"))
+    square = F.col("common_buyers") * F.col("common_buyers")
+    # Within one product its own buyers don't change the order; without them, unequal fractions stay unequal as doubles.
+    strongest = Window.partitionBy("product_id").orderBy((square / F.col("companion_buyers")).desc(), "companion_id")
+    return (both.join(buyers.withColumnsRenamed({"product_id": "companion_id", "buyers": "companion_buyers"}), "companion_id")
+            .withColumn("rank", F.row_number().over(strongest).cast("int")).where(F.col("rank") <= k).join(buyers, "product_id")
+            .select("product_id", "rank", "companion_id", "common_buyers", (square / (F.col("buyers") * F.col("companion_buyers"))).alias("affinity")))
+
+
 def category_region_revenue(silver: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue by store region and product category with subtotals per
     (month, region) and per month; ``level`` tells subtotals from null groups. Transactions are

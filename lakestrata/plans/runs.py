@@ -363,6 +363,11 @@ def gold_top_products_daily(spark, tables_dir):
     return gold.top_products_daily(_silver(spark, tables_dir))
 
 
+def gold_also_bought(spark, tables_dir):
+    """Writes the Gold table and returns it as written."""
+    return S.stored(gold.also_bought(_silver(spark, tables_dir), _t(spark, tables_dir, "shoppers")), "gold-also-bought")
+
+
 def gold_category_region_revenue(spark, tables_dir):
     return gold.category_region_revenue(_silver(spark, tables_dir), _t(spark, tables_dir, "stores"),
                                         _t(spark, tables_dir, "products"))

@@ -87,6 +87,19 @@ SELECT event_date, CAST(rank AS INTEGER) AS rank, product_id, revenue, transacti
 WHERE rank <= 5
 """
 
+GOLD_ALSO_BOUGHT_SQL = f"""
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM {_SILVER} s WHERE product_id IS NOT NULL AND customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT shopper_id FROM shoppers WHERE lower({_strip('segment')}) = 'guest')),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY ALL),
+pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS common_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL HAVING count(*) >= 2)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, common_buyers, affinity FROM (
+  SELECT p.*, common_buyers * common_buyers / (x.n * y.n) AS affinity,
+    row_number() OVER (PARTITION BY p.product_id ORDER BY common_buyers * common_buyers / y.n DESC, companion_id) AS rank
+  FROM pairs p JOIN buyers x ON x.product_id = p.product_id JOIN buyers y ON y.product_id = companion_id)
+WHERE rank <= 5
+"""
+
 GOLD_DIM_STORE_SQL = """
 SELECT md5(CAST(store_id AS VARCHAR)) AS store_key, store_id, store_code, store_name, region, country_code, timezone,
   channel, closed_on IS NULL OR closed_on > DATE '2024-04-01' AS is_open FROM stores

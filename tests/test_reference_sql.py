@@ -28,6 +28,7 @@ CASES = [
     (runs.gold_top_products_daily, G.GOLD_TOP_PRODUCTS_DAILY_SQL),
     (runs.gold_dim_store, G.GOLD_DIM_STORE_SQL),
     (runs.gold_dim_product, G.GOLD_DIM_PRODUCT_SQL),
+    (runs.gold_also_bought, G.GOLD_ALSO_BOUGHT_SQL),
     (runs.gold_dim_shopper, G.GOLD_DIM_SHOPPER_SQL),
     (runs.gold_star_fact, G.GOLD_STAR_FACT_SQL),
     (runs.gold_category_region_revenue, G.GOLD_CATEGORY_REGION_SQL),
