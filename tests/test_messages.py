@@ -35,3 +35,14 @@ def test_messages_without_id_are_no_copies(spark, scratch):
     query.awaitTermination()
     kept = [r.event_id for r in spark.read.schema(fields).parquet(f"{scratch}/out").collect()]
     assert sorted(map(str, kept)) == ["None", "None", "a"]
+
+
+def test_only_single_json_objects_decode(spark):
+    # Made-up messages, several of them deliberately malformed.
+    cases = {'{"event_id":"a","timestamp":5,"x":1,"x":2}': (None, "a", 5, None), '{"event_id":"a","event_id":"b"}': (None, "b", None, None),
+             '{"amount":1,"z":[NaN,1]}': (None, None, None, 1.0), '{"amount":"NaN","event_id":7}': (None, None, None, None),
+             '{"amount":1} x}': ("malformed", None, None, None), '{"amount":1},{"amount":2}': ("malformed", None, None, None),
+             '{"amount":1}] [{"a":2}': ("malformed", None, None, None), "{'amount':1}": ("malformed", None, None, None)}
+    value = F.col("text").cast("binary")
+    rows = spark.createDataFrame([(t,) for t in cases], "text string").select("text", quarantine_reason(value).alias("r"), decode_payload(value).alias("p"))
+    assert {r.text: (r.r, r.p.event_id if r.p else None, r.p.timestamp if r.p else None, r.p.amount if r.p else None) for r in rows.collect()} == cases
