@@ -8,6 +8,7 @@ broadcast; products and shoppers grow with the data and are joined by the planne
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,12 +175,13 @@ def _key_lookup(fact: DataFrame, dim_keys: DataFrame, fact_col: str, dim_col: st
                              .otherwise(F.lit(UNKNOWN_KEY))).drop(f"_{out}")
 
 
-def star_fact(silver: DataFrame, silver_shoppers: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def star_fact(silver: DataFrame, silver_shoppers: DataFrame, stores: DataFrame, products: DataFrame,
+              keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per Silver transaction with surrogate keys; a key missing from
-    its dimension (or null) points at the unknown member."""
+    its dimension (or null) points at the unknown member. ``keep`` names natural keys to carry along."""
     f = silver.select("event_id", "event_time", "customer_id", "store_id", "product_id", "amount", "quantity")
     f = _key_lookup(f, silver_shoppers, "customer_id", "shopper_id", "shopper_key", broadcast=False)
     f = _key_lookup(f, stores, "store_id", "store_id", "store_key", broadcast=True)
     f = _key_lookup(f, products, "product_id", "product_id", "product_key", broadcast=False)
     return f.select("event_id", date_key(F.col("event_time")).alias("date_key"), "shopper_key", "store_key",
-                    "product_key", cents(F.col("amount")).alias("amount"), "quantity")
+                    "product_key", cents(F.col("amount")).alias("amount"), "quantity", *keep)

@@ -15,7 +15,8 @@ from lakestrata import session as S
 from lakestrata.operators import cdc as CDC
 from lakestrata.operators import checks as C
 from lakestrata.operators.zorder import rewrite_clustered
-from lakestrata.plans import approx, bronze, discovery, gold, history, landing, messages, quality, silver, unified
+from lakestrata.plans import (approx, bronze, discovery, erasure, gold, history, landing, late_shoppers, messages, quality,
+                              silver, unified)
 from lakestrata.schemas import CHECK_RESULT_COLUMNS, SHOPPER_STATE_COLUMNS, SILVER_CONTRACT, STREAM_BRONZE_CONTRACT
 from lakestrata.sinks import merge
 from lakestrata.sinks.history import append_results, read_history
@@ -395,6 +396,40 @@ def gold_star_fact(spark, tables_dir):
                                            "amount", "quantity")
 
 
+def late_shopper_fact_repair(spark, tables_dir):
+    """Builds the fact table with the shoppers of the snapshot, catches up on the change feed and returns what changed."""
+    path = S.work_path(spark, "late_shoppers")
+    late_shoppers.build_facts(_silver(spark, tables_dir), _t(spark, tables_dir, "shoppers"), _t(spark, tables_dir, "stores"),
+                              _t(spark, tables_dir, "products"), path)
+    return late_shoppers.repair_facts(_t(spark, tables_dir, "shopper_changes"), path)
+
+
+def shopper_erasure(spark, tables_dir):
+    """Builds the tables that hold shopper ids, erases deleted shoppers from each and returns the erasure log."""
+    work = S.work_path(spark, "erasure")
+    changes = _t(spark, tables_dir, "shopper_changes")
+    _write_silver(_t(spark, tables_dir, "txn_landing"), f"{work}/silver")
+    _bronze_table(spark, tables_dir, work)
+    versions = CDC.version_history(_t(spark, tables_dir, "shoppers"), changes)
+    replace_partitions(versions.withColumn("bucket", F.pmod(F.xxhash64("shopper_id"), F.lit(64)).cast("int")), f"{work}/history", "bucket")
+    replace_partitions(messages.quarantine(_envelopes(spark, tables_dir)).withColumn("day", F.to_date("kafka_ts")), f"{work}/quarantine", "day")
+    erased = S.stored(erasure.deleted_shoppers(changes), "deleted-shoppers")
+    stream = _stream_bronze(spark, tables_dir, work)
+
+    def kept(name):
+        return read_table(spark, f"{work}/{name}")
+
+    log = erasure.erasure_log(erased, {
+        "bronze_rows": erasure.erase(kept("bronze"), erased, f"{work}/bronze", "ingestion_date"),
+        "stream_rows": erasure.erase(stream, erased, f"{work}/bronze_stream_erased", "ingestion_date", copy=True),
+        "silver_rows": erasure.erase(kept("silver"), erased, f"{work}/silver", "event_date"),
+        "history_versions": erasure.erase(kept("history"), erased, f"{work}/history", "bucket", owner=F.col("shopper_id")),
+        "quarantined_messages": erasure.erase(kept("quarantine"), erased, f"{work}/quarantine", "day",
+                                              owner=erasure.id_in_text(F.col("key")))})
+    log.write.mode("append").parquet(f"{work}/erasure_log")
+    return spark.read.parquet(f"{work}/erasure_log")
+
+
 # Messages
 
 def message_quarantine(spark, tables_dir):
