@@ -299,16 +299,19 @@ def cdc_apply_shoppers(spark, tables_dir):
 
 
 def cdc_apply_incremental(spark, tables_dir):
-    """Applies the feed one UTC commit day at a time, in ascending order, each day
-    merged into the state the previous day left; lineage is cut after every day."""
-    S.checkpoint_root(spark)
-    changes = _t(spark, tables_dir, "shopper_changes").withColumn("_day", F.to_date("committed_at"))
-    state = CDC.snapshot_as_state(_t(spark, tables_dir, "shoppers"))
+    """Applies the feed one UTC commit day at a time, in ascending order. Each day is merged into the table the
+    previous day left and rewrites only the key buckets that its changes fall into."""
+    path = f"{S.work_path(spark, 'shoppers_daily')}/state"
+    SU.seed_shopper_state(_t(spark, tables_dir, "shoppers"), path)
+    # Changes are laid out by day once, so that a day's merge reads only its own.
+    daily = f"{S.work_path(spark, 'changes_daily')}/changes"
+    changes = _t(spark, tables_dir, "shopper_changes").withColumn("commit_date", F.to_date("committed_at"))
+    changes.hint("rebalance", "commit_date").write.partitionBy("commit_date").parquet(daily)
+    feed = spark.read.schema(changes.schema).parquet(daily)
     # One entry per commit day: bounded by the calendar, not by the feed's size.
-    days = [r[0] for r in changes.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        state = CDC.merge_state(state, changes.where(F.col("_day") == F.lit(day)).drop("_day")).checkpoint()
-    return CDC.live_rows(state)
+    for day in [r[0] for r in feed.select("commit_date").distinct().orderBy("commit_date").collect()]:
+        SU.merge_change_batch(feed.where(F.col("commit_date") == F.lit(day)).drop("commit_date"), path)
+    return SU.read_shopper_state(spark, path)
 
 
 def shopper_history(spark, tables_dir):
@@ -530,9 +533,10 @@ def message_repair_replay(spark, tables_dir):
     returns them."""
     work = S.work_path(spark, "repair")
     path = _stream_silver(spark, tables_dir, work)
-    messages.repaired(_envelopes(spark, tables_dir)).write.parquet(f"{work}/repaired")
+    envelopes = _envelopes(spark, tables_dir)
+    messages.repaired(envelopes).write.parquet(f"{work}/repaired")
     repaired = spark.read.parquet(f"{work}/repaired")
-    SU.merge_silver_batch(repaired, path)
+    SU.replay_repaired(repaired, messages.decode(messages.decodable(envelopes)), path)
     return repaired
 
 

@@ -10,6 +10,7 @@ yields the same rows.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -57,24 +58,29 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
-def _write(df: DataFrame, path: str, keys: Sequence[str], buckets: int, previous: Row | None, keep: bool) -> int:
-    """Write the buckets present in ``df`` and record them; ``keep`` leaves the other buckets in the table."""
+def _write(df: DataFrame, path: str, keys: Sequence[str], buckets: int, previous: Row | None, replaced: set[int] | None = None) -> int:
+    """Write the buckets present in ``df`` and record them. Of the previous buckets only those in ``replaced`` go, or all without it."""
     spark = df.sparkSession
     version = (previous.version if previous else 0) + 1
     folder = f"{path.rstrip('/')}/v={version}"
     _bucketed(df, keys, buckets).hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
-    # One number per bucket.
-    written = [row[0] for row in spark.read.schema(f"{_BUCKET} int").parquet(folder).distinct().collect()]
-    places = {place.bucket: place.version for place in previous.places} if previous and keep else {}
+    # Listing the folder tells which buckets were written, without a job: a few files per bucket.
+    written = {int(re.search(rf"/{_BUCKET}=(\d+)/", name)[1]) for name in spark.read.schema(f"{_BUCKET} int").parquet(folder).inputFiles()}
+    places = {} if replaced is None else {place.bucket: place.version for place in previous.places if place.bucket not in replaced}
     places |= dict.fromkeys(written, version)
-    (spark.createDataFrame([(version, df.schema.json(), buckets, sorted(places.items()))], _STATE)
-     .coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/{_LOG}"))
+    state = {"version": version, "columns": df.schema.json(), "buckets": buckets,
+             "places": [{"bucket": bucket, "version": v} for bucket, v in sorted(places.items())]}
+    spark.range(0, 1, 1, 1).select(F.lit(json.dumps(state))).write.mode("append").text(f"{path.rstrip('/')}/{_LOG}")
     return version
 
 
+def _touched(rows: DataFrame, keys: Sequence[str], state: Row) -> set[int]:
+    return set(_bucketed(rows, keys, state.buckets).agg(F.collect_set(_BUCKET)).first()[0])
+
+
 def write_version(df: DataFrame, path: str, keys: Sequence[str], buckets: int = BUCKETS) -> int:
     """Replace all rows of the table by ``df``; returns the new version number."""
-    return _write(df, path, keys, buckets, _state(df.sparkSession, path), keep=False)
+    return _write(df, path, keys, buckets, _state(df.sparkSession, path))
 
 
 def merge_rows(batch: DataFrame, path: str, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame],
@@ -89,18 +95,27 @@ def merge_rows(batch: DataFrame, path: str, keys: Sequence[str], reduce: Callabl
     state = _state(spark, path)
     incoming = reduce(batch)
     if state is None:
-        return _write(incoming, path, keys, buckets, None, keep=False)
+        return _write(incoming, path, keys, buckets, None)
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = {row[0] for row in _bucketed(incoming, keys, state.buckets).select(_BUCKET).distinct().collect()}
+        touched = _touched(incoming, keys, state)
         if not touched:
             return state.version
         merged = reduce(_read(spark, path, state, touched).unionByName(incoming))
-        return _write(merged, path, keys, state.buckets, state, keep=True)
+        return _write(merged, path, keys, state.buckets, state, touched)
     finally:
         incoming.unpersist()
 
 
+def replace_keys(ids: DataFrame, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace whatever an existing table holds under the keys in ``ids`` by ``rows``, whose keys are among them."""
+    spark = ids.sparkSession
+    state = _state(spark, path)
+    if touched := _touched(ids, keys, state):
+        stored = _read(spark, path, state, touched)
+        _write(stored.join(ids, list(keys), "left_anti").select(*stored.columns).unionByName(rows), path, keys, state.buckets, state, touched)
+
+
 def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = BUCKETS) -> int:
     """Merge ``batch`` into the table: per key the row that is last under ``order``, stored or incoming, stays."""
     return merge_rows(batch, path, keys, lambda rows: latest_per_key(rows, keys, order), buckets)

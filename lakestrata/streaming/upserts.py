@@ -16,6 +16,8 @@ from lakestrata.functions.flags import all_flags_pass, with_row_flags
 from lakestrata.functions.text import strip_lower, strip_upper
 from lakestrata.functions.timefns import epoch_ms_to_timestamp
 from lakestrata.operators.cdc import changes_as_state, distinct_changes, latest_state, live_rows, snapshot_as_state
+from lakestrata.operators.dedup import latest_per_key
+from lakestrata.schemas import PAYLOAD_COLUMNS
 from lakestrata.sinks import merge
 
 STREAM_SILVER_COLUMNS = ["event_id", "event_time", "amount", "customer_id", "store_id", "product_id", "quantity",
@@ -46,6 +48,21 @@ def merge_silver_batch(batch: DataFrame, silver_path: str) -> None:
     merge.upsert(conform_messages(batch), silver_path, ["event_id"], MESSAGE_ORDER)
 
 
+def replay_repaired(repaired: DataFrame, decoded: DataFrame, silver_path: str) -> None:
+    """Bring the transactions of repaired messages up to date in Silver.
+
+    ``decoded`` holds all messages as they were first read. A repaired message may turn out invalid, such as a
+    refund without a positive amount. The transaction then falls back to its latest other valid message, or leaves Silver
+    if it has none. A later message is never displaced, and a second replay changes nothing.
+    """
+    position = ["topic", "partition", "offset"]
+    ids = repaired.select(strip_lower(F.col("event_id")).alias("event_id")).where("event_id is not null").distinct()
+    columns = [*PAYLOAD_COLUMNS, "kafka_ts", *position]
+    versions = conform_messages(decoded.select(*columns).join(repaired.select(*position), position, "left_anti").select(*columns)
+                                .unionByName(repaired.select(*columns))).join(ids, "event_id", "left_semi")
+    merge.replace_keys(ids, latest_per_key(versions, ["event_id"], MESSAGE_ORDER), silver_path, ["event_id"])
+
+
 def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     cur = merge.read_current(spark, silver_path)
     return cur.select(*STREAM_SILVER_COLUMNS)
@@ -58,10 +75,11 @@ def start_silver_upsert(decoded: DataFrame, silver_path: str, checkpoint_path: s
     return _trigger(writer, available_now).start()
 
 
-def seed_shopper_state(snapshot: DataFrame, state_path: str) -> None:
-    """Start the shopper state table from the snapshot, once."""
+def seed_shopper_state(snapshot: DataFrame, state_path: str, rows_per_bucket: int = 100_000) -> None:
+    """Start the shopper state table from the snapshot, once. The number of buckets, at least four, grows with
+    the snapshot, so that a few changes rewrite few rows."""
     if merge.current_version(snapshot.sparkSession, state_path) is None:
-        merge.write_version(snapshot_as_state(snapshot), state_path, ["shopper_id"])
+        merge.write_version(snapshot_as_state(snapshot), state_path, ["shopper_id"], max(4, snapshot.count() // rows_per_bucket))
 
 
 def merge_change_batch(batch: DataFrame, state_path: str) -> None:

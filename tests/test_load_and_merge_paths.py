@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from lakestrata.plans import bronze, messages, unified
 from lakestrata.schemas import LANDED_TRANSACTION, MESSAGE_ENVELOPE
+from lakestrata.streaming import upserts
 
 DAY = dt.date(2024, 2, 1)
 NOON = dt.datetime(2024, 2, 1, 12)
@@ -59,3 +60,20 @@ def test_later_arrival_wins_whichever_path_runs_first(spark, scratch):
         assert {r.event_id: (r.source, r.amount) for r in rows} == {
             "tie": ("batch", 1.0), "file later": ("batch", 1.0), "file only": ("batch", 1.0),
             "message later": ("stream", None), "message only": ("stream", None)} and len(rows) == 5
+
+
+def test_replayed_repairs_replace_their_unrepaired_rows(spark, scratch):
+    # Made-up messages: an amount sent as text turns out negative, valid, or is followed by a later message.
+    def message(offset, event, amount):
+        value = f'{{"event_id":"{event}","timestamp":1704067200000,"amount":{amount}}}'.encode()
+        return ("t", 0, offset, dt.datetime(2024, 1, 1, 0, offset), None, bytearray(value))
+
+    rows = [message(0, "only", '"-5.0"'), message(1, "again", 7.0), message(2, "again", '"-1"'), message(3, "good", '"3.5"'),
+            message(4, "later", '"9"'), message(5, "later", 2.0), message(6, "other", 1.0)]
+    envelopes = spark.createDataFrame(rows, MESSAGE_ENVELOPE)
+    decoded = messages.decode(messages.decodable(envelopes))
+    upserts.merge_silver_batch(decoded, scratch)
+    for _ in range(2):
+        upserts.replay_repaired(messages.repaired(envelopes), decoded, scratch)
+        found = {r.event_id: r.amount for r in upserts.read_stream_silver(spark, scratch).collect()}
+        assert found == {"again": 7.0, "good": 3.5, "later": 2.0, "other": 1.0}
