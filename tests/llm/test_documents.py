@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakestrata.llm import exact_duplicates, language, licenses, mixing, near_duplicates, packing, sharding, token_counts
@@ -206,3 +207,19 @@ def test_official_notices_are_found_in_every_layout(spark):
     rows = [(i, text) for i, (text, _) in enumerate(wanted)]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in found] == [names for _, names in wanted]
+
+
+def test_common_notices_and_identifiers_are_found(spark):
+    long_line = "Copyright (c) 2020 " + "many holders " * 40
+    texts = {
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1"],
+        " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.": ["GPL-2.0"],
+        f"{long_line}\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:": ["BSD"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only\n#include <a.h>": ["GPL-2.0"],
+        "Copyright 2020 A Name. All rights reserved.": ["all-rights-reserved"],
+        "MIT\n\nISC": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("found", F.lit("clash"))
+    assert [r.licenses for r in licenses.license_notices(rows).orderBy("doc_id").collect()] == list(texts.values())
+    assert licenses.license_notices(rows.where("false")).count() == 0

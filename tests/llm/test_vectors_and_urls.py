@@ -32,3 +32,17 @@ def test_longest_rule_decides(spark):
         ("b.net", "/x://y/z", None)]
     assert [r.verdict for r in found][:5] == ["block", "block", "allow", "allow", "block"]
     assert {r.verdict for r in found} == {"allow", "block"}
+
+
+def test_templates_learn_from_their_own_host(spark):
+    # Made-up labels: one host is blocked below /x, another isn't labelled at all.
+    rows = [("a", f"/x/t{k}/p", 1) for k in range(40)] + [("a", f"/y/t{k}", 0) for k in range(40)] + [("a", "/x/new/p", None), ("b", "/x/t1/p", None), ("b", "/1/2/3/4/5/6", None), ("b", "", None)]
+    urls = url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, bad int"))
+    found = {(r.host, r.template): (r.blocked_share, r.n_labels) for r in url_filter.template_purity(urls, 0.2, 10.0).collect()}
+    assert found["a", "/x/*/p"][0] > 0.8 and found["a", "/y/*"][0] < 0.2 and found["a", "/y/*"][1] == 80
+    assert {share for (host, _), (share, _) in found.items() if host == "b"} == {0.2}
+    assert ("b", "/*/*/*/*/5/6") in found
+
+
+def test_no_pages_give_no_verdicts(spark):
+    assert url_filter.url_verdicts(spark.createDataFrame([], "page_id long, url string, host string")).count() == 0
