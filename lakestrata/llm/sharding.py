@@ -54,19 +54,23 @@ def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
     document's shard depends on the load as well).
 
     A text's hash is its place on the ring. The ring's 65,536 cells are placed as wholes, from
-    their summed sizes, so the driver holds a table of fixed size. Equal texts share a cell. Only a
-    cell too heavy for a whole shard is broken up, by ``doc_id``, over all cells.
+    their summed sizes, so the driver holds a table of fixed size. Equal texts share a cell. A cell
+    too heavy for a whole shard is broken up over all cells: its texts move as wholes, and only the rows of a
+    text whose copies alone outweigh a shard are separated, by ``doc_id``.
     """
     text = F.coalesce("text", F.lit(""))
-    place = F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).cast("int")
+    digest = F.xxhash64(text)
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                              F.crc32(text.cast("binary")).alias("text_crc32"), place.alias("cell")), "sizes")
+                              F.crc32(text.cast("binary")).alias("text_crc32"), digest.alias("digest"),
+                              F.shiftrightunsigned(digest, 64 - CELL_BITS).cast("int").alias("cell")), "sizes")
     loads = {row["cell"]: row["load"] for row in rows.groupBy("cell").agg(F.sum("size").alias("load")).collect()}
     share = sum(loads.values()) / shards
     heavy = [cell for cell, load in loads.items() if load > share]
     if heavy:
-        spread = (F.col("cell") + F.pmod(F.xxhash64("doc_id", "cell"), F.lit(CELLS))) % CELLS
-        rows = rows.withColumn("cell", F.when(F.col("cell").isin(heavy), spread.cast("int")).otherwise(F.col("cell")))
+        texts = rows.where(F.col("cell").isin(heavy)).groupBy("digest").agg(F.sum("size").alias("load"))
+        alone = [row["digest"] for row in texts.where(F.col("load") > share).collect()]  # fewer than there are shards
+        mover = F.when(F.col("digest").isin(alone), F.xxhash64("doc_id", "cell")).otherwise(F.xxhash64("digest"))
+        rows = rows.withColumn("cell", F.when(F.col("cell").isin(heavy), F.pmod(mover, F.lit(CELLS)).cast("int")).otherwise(F.col("cell")))
         loads = {row["cell"]: row["load"] for row in rows.groupBy("cell").agg(F.sum("size").alias("load")).collect()}
     home = place_cells(loads, shards)
     table = pa.table({"cell": pa.array(home.keys(), pa.int32()), "shard": pa.array(home.values(), pa.int32())})

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 # A blank before more white space: there a text can't be cut at its blanks.
 LOOSE = regex.compile(r" \s")
 CACHED_WORDS = 600_000
+CACHED_CHARS = 32_000_000
+LONG_WORD = 2048
 NONE = np.iinfo(np.int32).max
 
 
@@ -48,6 +52,7 @@ class MergeCounter:
         special = [t["content"] for t in model.get("added_tokens", [])]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.known: dict[str, int] = {}
+        self.known_chars = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) * self.size + right
@@ -59,8 +64,12 @@ class MergeCounter:
 
         All words lie in one ragged array. In each round every word applies its own lowest-ranked
         pair wherever it occurs; words without a mergeable pair are counted and leave the array.
+        Words of more than ``LONG_WORD`` bytes are merged one by one.
         """
         counts = np.zeros(len(words), np.int64)
+        for at in [k for k, word in enumerate(words) if len(word) > LONG_WORD]:
+            counts[at] = self.merge_long(words[at])
+        words = [word if len(word) <= LONG_WORD else b"" for word in words]
         symbols = self.symbols[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
         while len(symbols):
@@ -84,6 +93,51 @@ class MergeCounter:
             symbols, owner = symbols[keep], owner[keep]
         return counts
 
+    def merge_long(self, word: bytes) -> int:
+        """Number of tokens of one pre-token, by the same merges in the same order.
+
+        Its symbols are a linked list in arrays, and the places of each pair wait under its rank. A
+        round applies the lowest rank at all its places and ranks only the pairs beside them again, so
+        the work grows with the word's length, not with its length times the number of rounds.
+        """
+        end = len(word)
+        symbols = np.r_[self.symbols[np.frombuffer(word, np.uint8)], np.int32(0)]
+        before, after = np.arange(-1, end), np.arange(1, end + 2)
+        rank = np.full(end + 1, NONE, np.int32)
+        waiting: dict[int, list[np.ndarray]] = defaultdict(list)
+        ranks: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            rank[places] = np.where(after[places] < end, self._rank(symbols[places], symbols[np.minimum(after[places], end)]), NONE)
+            places = places[rank[places] != NONE]
+            places = places[np.argsort(rank[places], kind="stable")]
+            cuts = np.flatnonzero(np.diff(rank[places])) + 1
+            for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(places)]):
+                if start < stop:
+                    least = int(rank[places[start]])
+                    if least not in waiting:
+                        heappush(ranks, least)
+                    waiting[least].append(places[start:stop])
+
+        left = end
+        wait(np.arange(end))
+        while ranks:
+            least = heappop(ranks)
+            at = np.unique(np.concatenate(waiting.pop(least)))
+            at = at[rank[at] == least]
+            if not len(at):
+                continue
+            run = np.flatnonzero(np.r_[True, after[at[:-1]] != at[1:]])
+            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.r_[run, len(at)]))) % 2 == 0]
+            gone = after[at]
+            symbols[at], rank[gone] = self.merged[least], NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            left -= len(at)
+            beside = before[at]
+            wait(np.union1d(beside[beside >= 0], at))
+        return left
+
     def _learn(self, parts: set[str]) -> None:
         """Count the tokens of text parts not met before."""
         new = [p for p in parts if p not in self.known]
@@ -91,6 +145,7 @@ class MergeCounter:
         words = list({w for s in split for w in s})
         sizes = dict(zip(words, self.merge([w.encode() for w in words]).tolist()))
         self.known.update((p, sum(map(sizes.__getitem__, s))) for p, s in zip(new, split))
+        self.known_chars += sum(map(len, new))
 
     def _parts(self, text: str) -> tuple[int, list[str]]:
         """Special tokens in a text, and parts whose tokens don't depend on what is around them."""
@@ -109,8 +164,9 @@ class MergeCounter:
         """Number of tokens of each text."""
         for start in range(0, len(texts), 500):
             split = [self._parts(t) for t in texts[start:start + 500]]
-            if len(self.known) > CACHED_WORDS:
+            if len(self.known) > CACHED_WORDS or self.known_chars > CACHED_CHARS:
                 self.known.clear()
+                self.known_chars = 0
             self._learn(set().union(*(parts for _, parts in split)))
             for special, parts in split:
                 yield special + sum(map(self.known.__getitem__, parts))

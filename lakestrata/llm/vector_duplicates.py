@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,34 +14,54 @@ from lakestrata.llm.steps import block_tables, split_blocks
 from lakestrata.operators.components import connected_components
 from lakestrata.session import ship_package, stored
 
-PIVOTS, NEAREST, SHARED = 128, 8, 3
+NEAREST, SHARED = 8, 3
+VECTORS_PER_POINT = 64
 BLOCK_VECTORS = 4096
 QUERIES = 256
+SMALLER = 16
 
 
-def pivots(dimensions: int) -> np.ndarray:
-    """Reference points: ``PIVOTS`` fixed random directions, the same in every run."""
-    points = np.random.default_rng(dimensions).standard_normal((PIVOTS, dimensions))
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
+def directions_for(vectors: int) -> int:
+    """How many directions each of the two sets needs, so that reference points grow with the table."""
+    return max(12, math.ceil(math.sqrt(vectors / VECTORS_PER_POINT)))
 
 
-def nearest_pivots(vectors: np.ndarray) -> np.ndarray:
-    """Numbers of the ``NEAREST`` reference points of each vector, nearest first."""
-    return np.argsort(-(vectors @ pivots(vectors.shape[1]).T), axis=1, kind="stable")[:, :NEAREST]
+def nearest_pivots(vectors: np.ndarray, directions: int) -> np.ndarray:
+    """Numbers of the ``NEAREST`` reference points of each vector, nearest first.
 
-
-def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.column(1)
-        lengths = np.diff(rows.offsets.to_numpy())
-        flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        starts = np.r_[0, np.cumsum(lengths)[:-1]] if len(lengths) else lengths
-        described = np.zeros((len(rows), NEAREST), np.int32)
-        for size in np.unique(lengths):
-            at = np.flatnonzero(lengths == size)
-            described[at] = nearest_pivots(flat[starts[at][:, None] + np.arange(size)])
-        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * NEAREST, pa.array(described.ravel()))
-        yield pa.record_batch([batch.column(0), lists], ["vec_id", "nearest"])
+    A reference point is the sum of two fixed random directions, one from each of two sets, so
+    there are ``directions`` squared of them. The nearest ones are sums of directions that are
+    among the nearest of their own sets, so a vector is never compared with all the sums.
+    """
+    sets = np.random.default_rng(vectors.shape[1]).standard_normal((2, directions, vectors.shape[1]))
+    sets /= np.linalg.norm(sets, axis=2, keepdims=True)
+    found = np.zeros((len(vectors), NEAREST), np.int32)
+    for start in range(0, len(vectors), 1024):
+        rows = vectors[start:start + 1024]
+        near = [rows @ points.T for points in sets]
+        best = [np.argsort(-n, axis=1, kind="stable")[:, :NEAREST] for n in near]
+        first, second = (np.take_along_axis(n, at, axis=1) for n, at in zip(near, best))
+        sums = (first[:, :, None] + second[:, None, :]).reshape(len(rows), -1)
+        names = (best[0][:, :, None] * directions + best[1][:, None, :]).reshape(len(rows), -1)
+        found[start:start + 1024] = np.take_along_axis(names, np.argsort(-sums, axis=1, kind="stable")[:, :NEAREST], axis=1)
+    return found
+
+
+def _describe(directions: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(1)
+            lengths = np.diff(rows.offsets.to_numpy())
+            flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            starts = np.r_[0, np.cumsum(lengths)[:-1]] if len(lengths) else lengths
+            described = np.zeros((len(rows), NEAREST), np.int32)
+            for size in np.unique(lengths):
+                at = np.flatnonzero(lengths == size)
+                vectors = flat[starts[at][:, None] + np.arange(size)]
+                described[at] = nearest_pivots(vectors / np.abs(vectors).max(axis=1, keepdims=True), directions)
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * NEAREST, pa.array(described.ravel()))
+            yield pa.record_batch([batch.column(0), lists], ["vec_id", "nearest"])
+    return run
 
 
 def _matrix(block: pa.Table, name: str) -> np.ndarray:
@@ -55,19 +76,22 @@ def linked_pairs(unit: np.ndarray, nearest: np.ndarray, pivot: int, part: np.nda
     of the smallest, so that no pair counts twice. In a block that joins two parts of a list
     (``across``) only pairs between the parts count; each part has a block of its own.
     """
-    near = np.zeros((len(unit), PIVOTS), np.float32)
-    np.put_along_axis(near, nearest, 1, axis=1)
-    early, place = near[:, :pivot], np.arange(len(unit))
+    points, place = np.ascontiguousarray(nearest.T), np.arange(len(unit))
+    weight = np.where(points < pivot, SMALLER, 1).astype(np.uint8)
     for start in range(0, len(unit), QUERIES):
-        rows = slice(start, start + QUERIES)
-        fit = (place[rows][:, None] < place) & (near[rows] @ near.T >= SHARED)
-        if pivot:
-            fit &= early[rows] @ early.T == 0
+        rows, later = slice(start, start + QUERIES), slice(start, None)
+        shared = np.zeros((len(place[rows]), len(place[later])), np.uint8)
+        for own, counts in zip(points[:, rows], weight[:, rows]):
+            met = own[:, None] == points[0, later]
+            for other in points[1:, later]:
+                met |= own[:, None] == other
+            shared += met * counts[:, None]
+        fit = (place[rows][:, None] < place[later]) & (shared >= SHARED) & (shared < SMALLER)
         if across:
-            fit &= part[rows][:, None] != part
+            fit &= part[rows][:, None] != part[later]
         if fit.any():
-            a, b = np.nonzero(fit & (unit[rows] @ unit.T >= cosine))
-            yield a + start, b
+            a, b = np.nonzero(fit & (unit[rows] @ unit[later].T >= cosine))
+            yield a + start, b + start
 
 
 def _link_counts(cosine: float):
@@ -104,11 +128,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     zero vectors or those with null, NaN or infinite components. Vectors of different length are
     never compared.
 
-    Each vector is described by its eight nearest of 128 reference points and entered in the
+    Each vector is described by its eight nearest reference points and entered in the
     inverted lists of the first six of these in numeric order: two vectors that share three
-    must meet there. Every list is searched in blocks of bounded size. Pairs are only counted and
-    grouped, never written out. Equal vectors are one entry with a weight. At cosine 0.98 the
-    search finds more than 0.99 of all linked pairs, and each is verified in double precision.
+    must meet there. There is about one reference point for 64 vectors, so the lists don't grow with
+    the table. Every list is searched in blocks of bounded size. Pairs are only counted and
+    grouped, never written out. Equal vectors are one entry with a weight. Each pair found is verified in
+    double precision. Of random pairs at cosine 0.98 exactly the search finds more than 0.99 with 100,000
+    vectors and 0.92 with 100 million; closer pairs are missed less often.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
@@ -118,7 +144,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     rows = rows.withColumn("vector", F.when(F.coalesce(usable, F.lit(False)), F.col("vector")))
     classes = stored(rows.where("vector is not null").groupBy("label", "vector")
                      .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "equal-vectors")
-    nearest = classes.select("vec_id", "vector").mapInArrow(_describe, "vec_id long, nearest array<int>")
+    nearest = classes.select("vec_id", "vector").mapInArrow(_describe(directions_for(classes.count())), "vec_id long, nearest array<int>")
     described = stored(classes.join(nearest, "vec_id").withColumn("dimensions", F.size("vector")), "described-vectors")
     listed = described.select("vec_id", "label", "dimensions", F.lit(1).alias("one"),
                               F.explode(F.slice(F.array_sort("nearest"), 1, NEAREST - SHARED + 1)).alias("pivot"))

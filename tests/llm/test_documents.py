@@ -111,6 +111,43 @@ def test_token_counts_match_the_tokenizer(docs, rows):
     assert found == {i: (len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t, *_ in rows}
 
 
+def test_long_words_are_counted_like_short_ones():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts.MergeCounter(file.read())
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), random.Random(2)
+    words = ["a" * 5001, "ab" * 2000, "".join(rng.choices("ACGT", k=50_000)), "".join(rng.choices("aeilnrstß", k=20_000)), "-=" * 1500]
+    assert list(counter.count(words)) == [len(tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
+    short = ["".join(rng.choices("aeilnrst"[:rng.randint(1, 8)], k=rng.randint(1, 300))).encode() for _ in range(200)]
+    assert [counter.merge_long(w) for w in short] == counter.merge(short).tolist()
+
+
+def test_shards_hold_nearly_equal_sizes(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abc äß", k=rng.randint(0, 400))) for _ in range(3000)] + ["hot text " * 20] * 3000 + [None] * 3
+    found = sharding.sharded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).collect()
+    loads, homes = defaultdict(int), defaultdict(set)
+    for r in found:
+        data = (texts[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32) == (len(data) + 1, zlib.crc32(data))
+        loads[r.shard] += r.size
+        homes[texts[r.doc_id] or ""].add(r.shard)
+    mean = sum(loads.values()) / 4
+    assert len(loads) == 4 and all(abs(load - mean) < 0.01 * mean for load in loads.values())
+    # Only the text whose copies outweigh a shard is spread.
+    assert [text for text, shards in homes.items() if len(shards) > 1] == ["hot text " * 20]
+
+
+def test_light_texts_stay_whole_beside_a_heavy_one(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CELL_BITS", 2)
+    monkeypatch.setattr(sharding, "CELLS", 4)
+    texts = ["heavy" * 50] * 400 + [f"light {k % 40}" for k in range(400)]
+    found = sharding.sharded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=3).collect()
+    homes = defaultdict(set)
+    for r in found:
+        homes[texts[r.doc_id]].add(r.shard)
+    assert len(found) == 800 and [text for text, shards in homes.items() if len(shards) > 1] == ["heavy" * 50]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, rows, empty):
     found = sharding.sharded(docs, shards=3).collect()
     texts, slots, homes = {r[0]: r[1] or "" for r in rows}, defaultdict(list), defaultdict(set)

@@ -22,6 +22,39 @@ def test_vector_links_match_brute_force(spark):
     assert all(r.n_links == 0 and r.kept for r in found if r.vec_id >= 900)
 
 
+def test_components_hold_when_lists_are_split(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", 50)
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((6, 32))
+    vectors = np.concatenate([np.repeat(centres, [200, 60, 30, 5, 2, 1], axis=0), rng.standard_normal((60, 32))])
+    vectors += rng.standard_normal(vectors.shape) * 0.02
+    order = rng.permutation(len(vectors))
+    found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(
+        [(i, vectors[k].tolist(), 1, "x") for i, k in enumerate(order)], "vec_id long, embedding array<double>, label int, pivot string")).collect()
+    unit = vectors[order] / np.linalg.norm(vectors[order], axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (row.sum() - 1, row.argmax()) for i, row in enumerate(linked)}
+    assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_comparisons_stay_level_as_the_table_grows():
+    rng = np.random.default_rng(6)
+    compared = []
+    for size in (10_000, 100_000):
+        vectors = rng.standard_normal((size, 32))
+        close = vectors[:500] / np.linalg.norm(vectors[:500], axis=1, keepdims=True)
+        aside = rng.standard_normal(close.shape)
+        aside -= (aside * close).sum(axis=1, keepdims=True) * close
+        copies = 0.98 * close + np.sqrt(1 - 0.98 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        directions = vector_duplicates.directions_for(size)
+        nearest, near_copies = (vector_duplicates.nearest_pivots(v, directions) for v in (vectors, copies))
+        shared = (nearest[:500, :, None] == near_copies[:, None, :]).sum(axis=(1, 2))
+        assert (shared >= vector_duplicates.SHARED).mean() > 0.97
+        lists = np.unique(np.sort(nearest, axis=1)[:, :vector_duplicates.NEAREST - vector_duplicates.SHARED + 1], return_counts=True)[1]
+        compared.append((lists.astype(float) ** 2).sum() / size)
+    assert compared[1] < 1.5 * compared[0], compared
+
+
 def test_longest_rule_decides(spark):
     urls = ["HTTP://A.Example.ORG/es/1?x", "http://example.org/en/12", "http://example.org/fr/", "https://notexample.org/es/1",
             "http://a.com/de/1#/fr/", "http://a.com", "a.com/fr/1", None, "http://b.net/x://y/z?q"]
