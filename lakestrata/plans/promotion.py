@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.operators import checks as C
+from lakestrata.operators.dedup import latest_per_key
 from lakestrata.plans import bronze, gold, silver
 from lakestrata.schemas import BRONZE_CONTRACT
 from lakestrata.sinks import merge
@@ -46,11 +47,12 @@ class DailyPaths:
     bronze: str
     history: str
     silver: str
+    beaten: str
     gold: str
 
     @classmethod
     def under(cls, work: str) -> "DailyPaths":
-        return cls(f"{work}/bronze", f"{work}/dq_history", f"{work}/silver", f"{work}/gold_daily")
+        return cls(f"{work}/bronze", f"{work}/dq_history", f"{work}/silver", f"{work}/silver_beaten", f"{work}/gold_daily")
 
 
 def _event_dates(silver_rows: DataFrame) -> set[dt.date]:
@@ -58,27 +60,53 @@ def _event_dates(silver_rows: DataFrame) -> set[dt.date]:
     return {row[0] for row in silver_rows.select(F.to_date("event_time")).distinct().collect()}
 
 
+def _replace(ids: DataFrame, rows: DataFrame, path: str) -> None:
+    if merge.current_version(ids.sparkSession, path) is None:
+        merge.write_version(rows, path, ["event_id"])
+    else:
+        merge.replace_keys(ids, rows, path, ["event_id"])
+
+
 def promote(spark: SparkSession, checked: DataFrame, landed: DataFrame, shoppers: DataFrame,
             paths: DailyPaths) -> tuple[DataFrame, set[dt.date]]:
-    """Check each load day, store the results, and upsert the rows of unblocked days into Silver.
+    """Check each load day, store the results, and let the rows of unblocked days replace what Silver holds of these days.
 
     ``checked`` holds the rows to check and ``landed`` the same days as landed. Silver keeps the
-    latest version of each event id, so days may come in any order or again. A blocked day adds
-    nothing until it is promoted after a reload. Returns (day, blocked) per day, and the event
-    dates of all rows that were added, changed or replaced.
+    latest version of each event id, so days may come in any order or again. Versions from other load
+    days that lost to it are kept beside Silver: when a reloaded day no longer holds a row, the version before it
+    returns, or the row goes if there is none. A blocked day changes nothing until it is promoted after a reload,
+    and neither does a day without rows, as there is nothing to check.
+    Returns (day, blocked) per day, and the event dates of all rows that were added, changed or removed.
     """
     # A few rows per load day, needed for the history and for the verdicts.
     results = C.run_checks(checked, critical_checks(checked, shoppers), "transactions", "bronze", group_by=[DAY]).cache()
     append_results(spark, results.drop(DAY), paths.history)
-    days = spark.createDataFrame(blocked_days(results).collect(), f"{DAY} date, blocked boolean")
+    verdicts = blocked_days(results).collect()
+    days = spark.createDataFrame(verdicts, f"{DAY} date, blocked boolean")
     results.unpersist()
-    batch = silver.transactions(landed.join(days.where(~F.col("blocked")), DAY, "left_semi")).cache()
-    touched = _event_dates(batch)
+    promoted = [row[DAY] for row in verdicts if not row["blocked"]]
+    versions = silver.daily_versions(landed.where(F.col(DAY).isin(promoted)))
     stored = merge.read_current(spark, paths.silver)
-    if stored is not None:
-        touched |= _event_dates(stored.join(batch.select("event_id"), "event_id", "left_semi"))
-    merge.upsert(batch, paths.silver, ["event_id"], silver.LATEST_ORDER)
-    batch.unpersist()
+    touched = set()
+    if stored is None:
+        versions = versions.cache()
+        ids = versions.select("event_id").distinct()
+    else:
+        reloaded = F.col(DAY).isin(promoted)
+        beaten = merge.read_current(spark, paths.beaten)
+        known = stored.unionByName(beaten)
+        ids = versions.select("event_id").unionByName(known.where(reloaded).select("event_id")).distinct().cache()
+        touched = _event_dates(stored.join(ids, "event_id", "left_semi"))
+        # A run that stopped between the two writes below leaves a version in both tables.
+        others = known.where(~reloaded).join(ids, "event_id", "left_semi").distinct()
+        versions = versions.unionByName(others).cache()
+    latest = latest_per_key(versions, ["event_id"], silver.LATEST_ORDER)
+    touched |= _event_dates(latest)
+    # One version per load day, so the day tells the latest from the others.
+    _replace(ids, versions.join(latest.select("event_id", DAY), ["event_id", DAY], "left_anti").select(*versions.columns), paths.beaten)
+    _replace(ids, latest, paths.silver)
+    versions.unpersist()
+    ids.unpersist()
     return days, touched
 
 
@@ -93,8 +121,7 @@ def run_days(spark: SparkSession, landed: DataFrame, shoppers: DataFrame, days,
     """The daily chain for a set of load days; returns (day, blocked) per day.
 
     Load the days into Bronze (replacing exactly their partitions), check each day
-    and store its results, upsert the rows of unblocked days into Silver by event
-    id, and recompute the Gold daily rows of every event date that gained or lost a row.
+    and store its results, replace what Silver holds of the unblocked days, and recompute the Gold daily rows of every event date that gained or lost a row.
     One call for several days leaves the same tables as one call per day, and a rerun of
     a day finds everything in place and changes nothing.
     """

@@ -69,6 +69,12 @@ def dedup_valid(landed: DataFrame) -> DataFrame:
     return latest_per_key(valid_rows(landed).select(*cols), ["event_id"], LATEST_ORDER)
 
 
+def daily_versions(landed: DataFrame) -> DataFrame:
+    """Valid, conformed transactions: the latest version of each id in each load day."""
+    conformed = conform(valid_rows(landed)).where(F.col("event_id").isNotNull())
+    return latest_per_key(conformed, ["event_id", "partition_date"], LATEST_ORDER).select(*SILVER_COLUMNS)
+
+
 def transactions(landed: DataFrame) -> DataFrame:
     """The Silver transaction table: valid rows, conformed, one per conformed id."""
     conformed = conform(valid_rows(landed)).where(F.col("event_id").isNotNull())
@@ -84,8 +90,7 @@ def change_feed(landed: DataFrame) -> DataFrame:
     One row per ``load_date`` and ``event_id`` whose Silver row is new or differs in one of ``FEED_COLUMNS``, with the new values and
     the names of the columns that differ. Versions are reduced to one per load day first; the window runs over those of one transaction.
     """
-    conformed = conform(valid_rows(landed)).where(F.col("event_id").isNotNull())
-    daily = latest_per_key(conformed, ["event_id", "partition_date"], LATEST_ORDER)
+    daily = daily_versions(landed)
     version = F.struct(*LATEST_ORDER, *(c for c in FEED_COLUMNS if c not in LATEST_ORDER))
     days = Window.partitionBy("event_id").orderBy("partition_date")
     silver = daily.select("event_id", "partition_date", F.max(version).over(days).alias("now")).withColumn("before", F.lag("now").over(days))

@@ -55,6 +55,33 @@ def test_blocked_day_is_promoted_after_a_reload(spark, scratch):
     assert [r[2] for r in _silver(spark, paths)] == [20.0]
 
 
+def test_reload_takes_back_what_the_day_no_longer_holds(spark, scratch):
+    shoppers = spark.createDataFrame([(1,)], "shopper_id long")
+    paths = promotion.DailyPaths.under(f"{scratch}/daily")
+    first = [_row("a", 1, 10.0, 1), _row("b", 1, 3.0, 1)]
+    second = [_row("a", 2, 20.0, 2), _row("c", 2, 5.0, 2), _row("d", 2, 9.0, 2)]
+    landed = spark.createDataFrame(first + second, LANDED)
+    for day in ("2024-01-01", "2024-01-02"):
+        assert promotion.run_day(spark, landed, shoppers, day, paths)
+    assert [(r[0], r[2]) for r in _silver(spark, paths)] == [("a", 20.0), ("b", 3.0), ("c", 5.0), ("d", 9.0)]
+    # The second day comes again without "a" and "c", and with a lower amount for "d".
+    reloaded = spark.createDataFrame([*first, _row("d", 2, 4.0, 2)], LANDED)
+    for _ in range(2):
+        assert promotion.run_day(spark, reloaded, shoppers, "2024-01-02", paths)
+        assert [(r[0], r[2]) for r in _silver(spark, paths)] == [("a", 10.0), ("b", 3.0), ("d", 4.0)]
+        assert [(d.day, float(revenue), n) for d, revenue, n in _gold(spark, paths)] == [(1, 13.0, 2), (2, 4.0, 1)]
+    # A day that loses its last row of an event date leaves no metrics of that date.
+    moved = spark.createDataFrame([*first, _row("d", 3, 4.0, 2)], LANDED)
+    assert promotion.run_day(spark, moved, shoppers, "2024-01-02", paths)
+    assert [d.day for d, *_ in _gold(spark, paths)] == [1, 3]
+    # An older version that was beaten and is then dropped by its own day doesn't return.
+    assert promotion.run_day(spark, landed, shoppers, "2024-01-02", paths)
+    without = spark.createDataFrame([first[1], *second], LANDED)
+    assert promotion.run_day(spark, without, shoppers, "2024-01-01", paths)
+    assert promotion.run_day(spark, reloaded.where("event_id = 'd'"), shoppers, "2024-01-02", paths)
+    assert [(r[0], r[2]) for r in _silver(spark, paths)] == [("b", 3.0), ("d", 4.0)]
+
+
 def test_only_promoted_days_reach_silver(spark, data_dir, scratch):
     landed = spark.read.parquet(f"{data_dir}/odd/txn_landing.parquet")
     known = {r[0] for r in spark.read.parquet(f"{data_dir}/odd/shoppers.parquet").select("shopper_id").collect()}
