@@ -133,7 +133,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     must meet there. There is about one reference point for 64 vectors, so the lists don't grow with
     the table. Every list is searched in blocks of bounded size. Pairs are only counted and
     grouped, never written out. Equal vectors are one entry with a weight. Each pair found is verified in
-    double precision. Of random pairs at cosine 0.98 exactly the search finds more than 0.99 with 100,000
+    double precision. Of random pairs at cosine 0.98 exactly the search finds about 0.99 with 100,000
     vectors and 0.92 with 100 million; closer pairs are missed less often.
     """
     ship_package(vectors.sparkSession)
