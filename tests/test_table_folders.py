@@ -37,6 +37,7 @@ def tables(spark, tmp_path_factory):
     (runs.stream_bronze_quality_run, "if(check_name = 'volume_check', metric_value, -1)", [-1, -1, -1, -1, 4]),
     (runs.message_repair_replay, "event_id", ["e3"]),
     (runs.shopper_erasure, "stream_rows", [1]),
+    (runs.stream_dedup_within_watermark, "event_id", ["e1", "e2", "e3"]),
 ])
 def test_streams_read_every_file_of_a_table(spark, tables, job, column, wanted):
     assert sorted(r[0] for r in job(spark, tables).selectExpr(column).collect()) == wanted
