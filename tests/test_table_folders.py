@@ -38,6 +38,7 @@ def tables(spark, tmp_path_factory):
     (runs.message_repair_replay, "event_id", ["e3"]),
     (runs.shopper_erasure, "stream_rows", [1]),
     (runs.stream_dedup_within_watermark, "event_id", ["e1", "e2", "e3"]),
+    (runs.stream_flagged_bronze, "concat(event_id, _dq_amount_positive)", ["e1true", "e1true", "e2true", "e3true"]),
 ])
 def test_streams_read_every_file_of_a_table(spark, tables, job, column, wanted):
     assert sorted(r[0] for r in job(spark, tables).selectExpr(column).collect()) == wanted
