@@ -43,6 +43,7 @@ def tables(spark, tmp_path_factory):
     (runs.stream_ingest_bronze, "event_id", ["e1", "e1", "e2", "e3"]),
     (runs.stream_shopper_sessions, "customer_id", [1, 2]),
     (runs.stream_silver_upsert, "event_id", ["e1", "e2", "e3"]),
+    (runs.unified_lakehouse_run, "event_id", ["e1", "e2", "e3", "f1"]),
 ])
 def test_streams_read_every_file_of_a_table(spark, tables, job, column, wanted):
     assert sorted(r[0] for r in job(spark, tables).selectExpr(column).collect()) == wanted
