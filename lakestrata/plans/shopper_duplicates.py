@@ -31,10 +31,13 @@ def similar_records(records: DataFrame) -> DataFrame:
     """
     people = records.where("name <> '' and email <> ''").groupBy("name", "email").agg(F.min("shopper_id").alias("id"))
     shared = F.explode(F.flatten(F.transform(_one_character_less(F.col("email")), lambda e: F.transform(_halves(F.col("name")), lambda n: F.xxhash64(e, n)))))
-    keyed = people.withColumn("_key", shared)
-    left, right = (keyed.select("_key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "name", "email"))) for side in "ab")
-    return (left.join(right, "_key").where("id_a < id_b")
-            .where((F.levenshtein("email_a", "email_b", 1) >= 0) & (F.levenshtein("name_a", "name_b", 1) >= 0))
+    # A record has some hundred keys. The planner's size estimate leaves that out and would broadcast them all, so they are merged, by id alone.
+    keyed = people.select(shared.alias("_key"), "id")
+    pairs = (keyed.withColumnRenamed("id", "id_a").hint("merge").join(keyed.withColumnRenamed("id", "id_b"), "_key")
+             .where("id_a < id_b").select("id_a", "id_b").distinct())
+    for side in "ab":
+        pairs = pairs.hint("merge").join(people.withColumnsRenamed({c: f"{c}_{side}" for c in people.columns}), f"id_{side}")
+    return (pairs.where((F.levenshtein("email_a", "email_b", 1) >= 0) & (F.levenshtein("name_a", "name_b", 1) >= 0))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 

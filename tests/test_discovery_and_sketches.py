@@ -9,7 +9,7 @@ import numpy as np
 
 from lakestrata.plans import approx, landing, silver
 from lakestrata.plans.discovery import discovered_rules
-from lakestrata.plans.shopper_duplicates import duplicate_groups
+from lakestrata.plans.shopper_duplicates import duplicate_groups, similar_records
 
 
 def plain_rules(rows, columns):
@@ -102,3 +102,9 @@ def test_distribution_drift_is_within_the_error(spark):
         exact = np.abs(np.searchsorted(day, at, "right") / len(day) - np.searchsorted(base, at, "right") / len(base)).max()
         assert abs(got.distance - exact) < 0.01 and got.drifted == (got.distance > 0.1)
     assert found[4].drifted and len(found) == len(days)
+
+
+def test_the_keys_of_similar_records_are_not_broadcast(spark):
+    records = spark.createDataFrame([(1, "ana", "ana@mail.test")], "shopper_id long, name string, email string")  # made up
+    plan = similar_records(records)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
