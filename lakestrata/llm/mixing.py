@@ -87,10 +87,11 @@ def _mixed(docs: DataFrame, share: float, most: float, shard_levels: int, seed:
     dealt = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
     plan = plan.join(dealt.withColumnsRenamed({"source": "s", "block": "b"}), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
 
-    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key", "size", F.xxhash64("doc_id", *keep))
-    placed = rows.withColumn("start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
-    plan = plan.drop("s", "b", "block_size", "draws").withColumnsRenamed({"source": "_source", "block": "_block"})
-    placed = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+    # A struct equals another also where its source is null, so the join finds the documents where the window has put them: texts are sent once.
+    home = F.struct("source", "block")
+    inside = Window.partitionBy("home").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key", "size", F.xxhash64("doc_id", *keep))
+    placed = rows.withColumn("home", home).drop("source", "block").withColumn("start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    placed = placed.join(plan.withColumn("home", home).drop("s", "b", "source", "block", "block_size", "draws"), "home")
     left = F.col("rest") - F.col("block_start") - F.coalesce("start", F.lit(0))
     return placed.withColumn("part", F.greatest(F.lit(0), F.least(left, F.col("size")))).select(
         "doc_id", "size", "source_size", "target", (F.col("wholes") * F.col("size") + F.col("part")).alias("taken"),
