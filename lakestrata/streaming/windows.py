@@ -24,6 +24,8 @@ WINDOW = "1 hour"
 DELAY = "2 hours"
 DELAY_US = 2 * 3_600_000_000
 ORDER = ["kafka_ts", "topic", "partition", "offset"]
+# The state has one small row for each open window and topic, however many messages there are. Every micro-batch saves each part of it.
+STATE_PARTS = 8
 WINDOWS = "window_start timestamp, window_end timestamp, topic string, transactions long, revenue double"
 NEWEST = "newest timestamp"
 
@@ -50,7 +52,13 @@ def start_windowed_metrics(decoded: DataFrame, target_path: str, checkpoint_path
     writer = (windowed_stream(decoded, window, delay).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    conf = decoded.sparkSession.conf
+    parts = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(STATE_PARTS, int(parts)))  # a stream keeps the settings that it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", parts)
 
 
 def read_windowed_metrics(spark: SparkSession, target_path: str) -> DataFrame:

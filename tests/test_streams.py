@@ -90,3 +90,16 @@ def test_silver_upsert_is_independent_of_batching(spark, scratch):
     a = sorted(SU.read_stream_silver(spark, f"{scratch}/s1").collect())
     b = sorted(SU.read_stream_silver(spark, f"{scratch}/s2").collect())
     assert a == b and len(a) == 6
+
+
+def test_state_of_windows_does_not_grow_with_shuffle_partitions(spark, data_dir, scratch):
+    log, out, chk = f"{scratch}/log", f"{scratch}/out", f"{scratch}/chk"
+    spark.read.parquet(f"{data_dir}/odd/txn_messages.parquet").limit(50).write.parquet(log)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        SW.start_windowed_metrics(SI.decode_stream(stream_messages(spark, log)), out, chk, available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(f"{chk}/state/0") if name.isdigit()]) == SW.STATE_PARTS
