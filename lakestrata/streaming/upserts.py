@@ -23,6 +23,8 @@ from lakestrata.sinks import merge
 STREAM_SILVER_COLUMNS = ["event_id", "event_time", "amount", "customer_id", "store_id", "product_id", "quantity",
                          "currency", "payment_method", "channel", "kafka_ts"]
 MESSAGE_ORDER = ["kafka_ts", "topic", "partition", "offset"]
+# A batch of changes touches shoppers in nearly every bucket, so the table is rewritten only once in so many batches.
+WAITING_CHANGE_BATCHES = 16
 
 
 def _trigger(writer, available_now: bool):
@@ -83,11 +85,11 @@ def seed_shopper_state(snapshot: DataFrame, state_path: str, rows_per_bucket: in
 
 
 def merge_change_batch(batch: DataFrame, state_path: str) -> None:
-    merge.merge_rows(changes_as_state(distinct_changes(batch)), state_path, ["shopper_id"], latest_state)
+    merge.merge_rows(changes_as_state(distinct_changes(batch)), state_path, ["shopper_id"], latest_state, most_waiting=WAITING_CHANGE_BATCHES)
 
 
 def read_shopper_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return live_rows(merge.read_current(spark, state_path))
+    return live_rows(merge.read_current(spark, state_path, latest_state))
 
 
 def start_change_upsert(changes: DataFrame, snapshot: DataFrame, state_path: str, checkpoint_path: str,

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestrata.operators import cdc as CDC
+from lakestrata.operators.dedup import latest_per_key
 from lakestrata.plans import bronze
 from lakestrata.sinks import merge
 from lakestrata.sinks.history import append_results, read_history
 from lakestrata.sinks.partitions import SchemaConflictError, read_table, replace_partitions
 from lakestrata.sources.files import read_source
+from lakestrata.streaming import upserts as SU
 
 SCHEMA = "event_id string, timestamp long, amount double"
 
@@ -111,6 +113,44 @@ def test_upsert_leaves_other_buckets_alone(spark, scratch):
     assert now.count() == 1000 and [r.k for r in now.where("v = 'new'").collect()] == [5]
 
 
+def test_batches_wait_and_are_merged_together(spark, scratch):
+    path = f"{scratch}/t"
+
+    def latest(rows):
+        return latest_per_key(rows, ["k"], ["seq"])
+
+    def merge_batch(rows):
+        merge.merge_rows(spark.createDataFrame(rows, "k long, seq int, v string"), path, ["k"], latest, buckets=4, most_waiting=2)
+        return {r.k: r.v for r in merge.read_current(spark, path, latest).collect()}
+
+    merge_batch([(k, 1, "a") for k in range(40)])
+    stored = set(merge.read_current(spark, path).inputFiles())
+    assert merge_batch([(k, 3, "c") for k in range(20)]) == {k: "c" if k < 20 else "a" for k in range(40)}
+    wanted = {k: "c" if k < 20 else "b" if k < 40 else "new" for k in range(41)}
+    assert merge_batch([(k, 2, "b") for k in range(40)] + [(40, 1, "new")]) == wanted
+    assert stored <= set(merge.read_current(spark, path, latest).inputFiles())
+    with pytest.raises(ValueError, match="waiting"):
+        merge.read_current(spark, path)
+    with pytest.raises(ValueError, match="waiting"):
+        merge.replace_keys(spark.createDataFrame([(1,)], "k long"), merge.read_current(spark, path, latest).limit(0), path, ["k"])
+    assert merge_batch([(0, 4, "d")]) == wanted | {0: "d"}
+    assert {r.k: r.v for r in merge.read_current(spark, path).collect()} == wanted | {0: "d"}
+
+
+def test_a_day_of_changes_leaves_the_stored_shoppers_in_place(spark, scratch):
+    path = f"{scratch}/state"
+    noon = dt.datetime(2024, 1, 5, 12)
+    snapshot = spark.range(50).selectExpr("id AS shopper_id", "'made up' AS full_name", "'a@mail.test' AS email", "'DE' AS country_code", "'regular' AS segment",
+                                          "timestamp'2023-01-01' AS signup_ts", "timestamp'2023-01-01' AS updated_at", "true AS is_active")
+    SU.seed_shopper_state(snapshot, path)
+    stored = set(SU.read_shopper_state(spark, path).inputFiles())
+    changes = spark.createDataFrame([(k, k, "d", noon, None) for k in range(40)], "change_seq long, shopper_id long, op string, committed_at timestamp, "
+                                    "after struct<full_name: string, email: string, country_code: string, segment: string, is_active: boolean>")
+    SU.merge_change_batch(changes, path)
+    now = SU.read_shopper_state(spark, path)
+    assert stored <= set(now.inputFiles()) and sorted(r.shopper_id for r in now.collect()) == list(range(40, 50))
+
+
 def test_empty_table_can_be_written_and_grown(spark, scratch):
     path = f"{scratch}/t"
     rows = spark.createDataFrame([(1, 1)], "k long, seq int")
