@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from lakestrata.plans import approx, landing, silver
+from lakestrata.plans import approx, discovery, landing, silver
 from lakestrata.plans.discovery import discovered_rules
 from lakestrata.plans.shopper_duplicates import duplicate_groups, similar_records
 
@@ -46,6 +46,23 @@ def test_planted_rules_are_found_with_their_exceptions(spark):
     assert discovered_rules(spark.createDataFrame([], "a long, b string")).count() == 0
 
 
+def test_only_pairs_that_may_hold_a_rule_are_counted_over_all_rows(spark, monkeypatch):
+    rng = random.Random(5)
+    columns = ["id", "city", "region", "size", "colour"]
+    rows = [(k, city, city % 5, rng.randrange(6), rng.randrange(4)) for k in range(2000) for city in [rng.randrange(20)]]
+    counted, count = [], discovery._pair_facts
+    monkeypatch.setattr(discovery, "_pair_facts", lambda some, pairs: counted.append((some.count(), list(pairs))) or count(some, pairs))
+    found = discovered_rules(spark.createDataFrame(rows, ", ".join(f"{c} long" for c in columns))).collect()
+    assert {tuple(r)[:4] for r in found} == plain_rules(rows, columns)
+    assert [pairs for size, pairs in counted if size == len(rows)] == [[("city", "region")]]
+
+
+def test_two_columns_that_are_null_in_turn_form_a_key(spark):
+    rows = [row for k in range(300) for row in ((k, None), (None, k))]
+    found = discovered_rules(spark.createDataFrame(rows, "a long, b long")).collect()
+    assert {tuple(r)[:4] for r in found} == plain_rules(rows, ["a", "b"]) == {("key", "a,b", None, 0)}
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
